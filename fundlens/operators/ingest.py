@@ -58,14 +58,15 @@ def delivery_summary(lines: DataFrame) -> DataFrame:
     header_names, date_token, fund_name, month, reason (NULL when accepted),
     is_latest.
     """
-    per_delivery = lines.groupBy("delivery_id").agg(
-        F.max("file_name").alias("file_name"),
-        F.max("arrived_at").alias("arrived_at"),
-        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header_line"),
+    headers = lines.where(F.col("line_no") == 0).select(
+        "delivery_id", "file_name", "arrived_at", F.col("line").alias("header_line")
+    )
+    checks = lines.groupBy("delivery_id").agg(
         F.bool_and(F.col("line") == "").alias("_all_empty"),
         F.bool_or(F.contains(F.col("line"), F.lit(REPLACEMENT_CHARACTER))).alias("_undecodable"),
         F.max(raw_cell_count("line")).alias("_max_cells"),
     )
+    per_delivery = headers.join(checks, "delivery_id")
     header_cells = csv_cells(F.coalesce(F.col("header_line"), F.lit("")))
     with_header = per_delivery.withColumn("header_cells", header_cells).withColumn(
         "header_names", F.transform("header_cells", normalize_header_name)
