@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.columns import is_position, match_key, month_start, safe_ratio
+from fundlens.operators.distinct import distinct_keeping_values
 from fundlens.schemas import HOLDINGS_COLUMNS
 
 
@@ -194,7 +195,7 @@ def duplicate_fund_month_loads(holdings: DataFrame) -> DataFrame:
 
 def dedupe_holdings(holdings: DataFrame) -> DataFrame:
     """Every distinct row once, NULL equal to NULL."""
-    return holdings.select(*HOLDINGS_COLUMNS).distinct()
+    return distinct_keeping_values(holdings.select(*HOLDINGS_COLUMNS))
 
 
 def market_value_consistency(holdings: DataFrame, tolerance: float = 0.001) -> DataFrame:

@@ -31,6 +31,7 @@ from fundlens.functions.csv_text import (
     raw_cell_count,
 )
 from fundlens.functions.file_names import parse_file_name
+from fundlens.operators.distinct import distinct_keeping_values
 from fundlens.schemas import HOLDINGS_COLUMNS, NUMBER_COLUMNS, TEXT_COLUMNS
 
 # U+FFFD stands where a reader met bytes that were not valid text.
@@ -124,7 +125,7 @@ def typed_rows(lines: DataFrame, summary: DataFrame, latest_only: bool = True) -
 def load_rows(lines: DataFrame, summary: DataFrame | None = None, latest_only: bool = True) -> DataFrame:
     """Typed rows with within-file repeats kept once, delivery columns included."""
     summary = delivery_summary(lines) if summary is None else summary
-    return typed_rows(lines, summary, latest_only).dropDuplicates([*DELIVERY_KEYS, *HOLDINGS_COLUMNS])
+    return distinct_keeping_values(typed_rows(lines, summary, latest_only))
 
 
 def ingest_fund_reports(lines: DataFrame) -> DataFrame:
