@@ -494,6 +494,60 @@ UNION ALL SELECT 'bond_prices', count(*) FROM bond_prices
 UNION ALL SELECT 'equity_prices', count(*) FROM equity_prices"""
 
 
+PERFORMANCE_INPUT_SQL = """SELECT financial_type, symbol, security_name, sedol, price, quantity, realised_p_l,
+       market_value, fund_name, month FROM financial_data"""
+
+TRUNCATE_TO_MONTH_SQL = """SELECT DISTINCT month, CAST(date_trunc('month', CAST(CASE WHEN length(month) = 7
+       THEN month || '-01' ELSE month END AS DATE)) AS DATE) AS month_start
+FROM financial_data WHERE month IS NOT NULL"""
+
+_POSITION_COLUMNS = "symbol, security_name, sedol, isin, price AS fund_price, quantity, realised_p_l, market_value"
+
+BOND_POSITIONS_SQL = f"SELECT {_POSITION_COLUMNS} FROM financial_data WHERE financial_type = 'Government Bond'"
+
+EQUITY_POSITIONS_SQL = f"SELECT {_POSITION_COLUMNS} FROM financial_data WHERE financial_type = 'Equities'"
+
+OPENING_MARKET_VALUE_SQL = "WITH " + _RETURNS + """
+SELECT fund_name, month, fund_mv_end, realized_p_l, fund_mv_start FROM lagged"""
+
+RATE_OF_RETURN_SQL = "WITH " + _RETURNS + """
+SELECT fund_name, month, fund_mv_end, realized_p_l, fund_mv_start, rate_of_return FROM rated"""
+
+DROP_UNDEFINED_RETURNS_SQL = FUND_MONTHLY_RETURNS_SQL
+
+SORT_FUND_MONTHS_SQL = FUND_MONTH_TOTALS_SQL + " ORDER BY fund_name, month"
+
+TOP_FUND_PER_MONTH_SQL = BEST_PERFORMING_FUNDS_SQL
+
+EMPTY_HOLDINGS_GUARD_SQL = BEST_PERFORMING_FUNDS_SQL
+
+ALL_PRICE_DATES_SQL = "SELECT datetime FROM bond_prices UNION ALL SELECT datetime FROM equity_prices"
+
+PRICES_UP_TO_CUTOFF_SQL = "WITH " + _CUTOFF + """
+SELECT 'Bond' AS asset_type, isin AS instrument, price, datetime FROM bond_prices, cutoff WHERE datetime <= cutoff
+UNION ALL
+SELECT 'Equity', symbol, price, datetime FROM equity_prices, cutoff WHERE datetime <= cutoff"""
+
+LOOKUP_ISIN_BY_SEDOL_SQL = "WITH " + _BONDS + "\nSELECT symbol, sedol, isin, resolved_isin, isin_source FROM bonds"
+
+RESOLVE_ISIN_SQL = "WITH " + _BONDS + "\nSELECT symbol, sedol, resolved_isin AS isin FROM bonds"
+
+LABEL_ASSET_TYPE_SQL = RECONCILE_PRICES_SQL
+
+COMBINE_ASSET_CLASSES_SQL = RECONCILE_PRICES_SQL
+
+WRITE_CSV_REPORT_SQL = RECONCILE_PRICES_SQL
+
+SQL_REPORT_SQL = RECONCILE_PRICES_SQL
+
+MATCH_BOND_PRICES_SQL = "WITH " + _RECONCILED + f"\nSELECT {_REPORT_COLUMNS} FROM reconciled WHERE asset_type = 'Bond'"
+
+MATCH_EQUITY_PRICES_SQL = "WITH " + _RECONCILED + f"\nSELECT {_REPORT_COLUMNS} FROM reconciled WHERE asset_type = 'Equity'"
+
+PRICE_DIFFERENCE_SQL = "WITH " + _RECONCILED + """
+SELECT asset_type, symbol, fund_price, reference_price, price_difference FROM reconciled"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL, for every job whose result the SQL states exactly."""
     found = {}

@@ -13,6 +13,7 @@ JOB_MODULES = [
     "fundlens.plans.holdings",
     "fundlens.plans.ingest",
     "fundlens.streaming.jobs",
+    "fundlens.plans.steps",
 ]
 
 
