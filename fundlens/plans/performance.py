@@ -75,3 +75,10 @@ def fund_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return perf.fund_reporting_gaps(tables.holdings(spark, data_dir))
+
+
+def fund_return_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Peer groups of funds by the shape of their monthly return histories."""
+    from fundlens.operators.peer_groups import fund_return_clusters as clusters
+
+    return clusters(tables.holdings(spark, data_dir), k)

@@ -93,3 +93,10 @@ def adhoc_sql_report(spark: SparkSession, data_dir: str, sql_path: str | None =
     if output_path:
         write_csv_report(result, output_path)
     return result
+
+
+def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How anomalous each reported price looks against the reference and the fund's own history."""
+    from fundlens.operators.peer_groups import price_anomaly_scores as scores
+
+    return scores(*_inputs(spark, data_dir))
