@@ -149,7 +149,12 @@ def rejected_lines(lines: DataFrame, summary: DataFrame) -> DataFrame:
 def ingest_rows_per_file(lines: DataFrame) -> DataFrame:
     """Rows each accepted file adds after its within-file repeats are removed (0 included)."""
     summary = delivery_summary(lines)
-    loaded = load_rows(lines, summary).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    return rows_per_file(summary, load_rows(lines, summary))
+
+
+def rows_per_file(summary: DataFrame, loaded_rows: DataFrame) -> DataFrame:
+    """Per accepted latest delivery, the number of rows it loaded (0 included)."""
+    loaded = loaded_rows.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     accepted = summary.where(F.col("is_latest") & F.col("reason").isNull())
     return accepted.join(loaded, "delivery_id", "left").select(
         "file_name",

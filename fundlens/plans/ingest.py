@@ -31,11 +31,11 @@ def load_reports(spark: SparkSession, lines: DataFrame, table: HoldingsTable, qu
     report is written when a path is given.
     """
     summary = _summary(lines)
-    rows = ing.load_rows(lines, summary)
+    rows = ing.load_rows(lines, summary).persist()
     table.append(rows)
     quarantine(ing.rejected_lines(lines, summary), quarantine_path)
     if rows_report_path:
-        write_csv_report(ing.ingest_rows_per_file(lines), rows_report_path)
+        write_csv_report(ing.rows_per_file(summary, rows), rows_report_path)
     return rows
 
 

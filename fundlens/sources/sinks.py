@@ -90,7 +90,7 @@ class HoldingsTable:
         are added.  Only the months touched by ``new_rows`` are rewritten, and
         running the merge again with the same rows gives the same table.
         """
-        new = new_rows.select(*HOLDINGS_COLUMNS)
+        new = new_rows.select(*HOLDINGS_COLUMNS).persist()
         touched_months = new.select("month").distinct()
         new_fund_months = new.where(F.col("month").isNotNull()).select("fund_name", "month").distinct()
         old = self.read()

@@ -20,8 +20,9 @@ JOB_MODULES = [
 def job(name: str):
     for module_name in JOB_MODULES:
         module = importlib.import_module(module_name)
-        if hasattr(module, name):
-            return getattr(module, name)
+        found = getattr(module, name, None)
+        if callable(found) and found.__module__ == module_name:
+            return found
     raise KeyError(name)
 
 
