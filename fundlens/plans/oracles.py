@@ -548,6 +548,14 @@ PRICE_DIFFERENCE_SQL = "WITH " + _RECONCILED + """
 SELECT asset_type, symbol, fund_price, reference_price, price_difference FROM reconciled"""
 
 
+STREAM_LATEST_PRICES_SQL = """SELECT asset_type, instrument, price, datetime FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset_type, instrument ORDER BY datetime DESC, price DESC NULLS LAST) AS rn
+    FROM (SELECT 'Bond' AS asset_type, isin AS instrument, price, datetime FROM bond_prices
+          UNION ALL SELECT 'Equity', symbol, price, datetime FROM equity_prices)
+    WHERE datetime IS NOT NULL)
+WHERE rn = 1"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL, for every job whose result the SQL states exactly."""
     found = {}
