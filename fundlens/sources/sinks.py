@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.schemas import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA
-from fundlens.session import ensure_checkpoint_dir
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
@@ -70,14 +69,15 @@ class HoldingsTable:
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the month partitions present in ``rows``, in one job commit.
 
-        The rows are checkpointed first, so the replaced files are no longer
-        needed by the plan when the commit removes them, even if a task has
-        to be recomputed.
+        A dynamic partition overwrite writes every task's output to a staging
+        folder and swaps the partitions in only when the whole job commits.
+        The old files stay in place until then, so ``rows`` may be computed
+        from the partitions being replaced, and a task recomputed after a lost
+        executor still reads them.
         """
-        ensure_checkpoint_dir(self.spark)
-        staged = rows.select(*HOLDINGS_COLUMNS).checkpoint()
         (
-            staged.write.mode("overwrite")
+            rows.select(*HOLDINGS_COLUMNS)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
             .parquet(self.path)
