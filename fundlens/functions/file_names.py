@@ -16,7 +16,7 @@ file names:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.columns import col_of
@@ -62,42 +62,67 @@ def _keep_name_tokens(tokens: Column) -> Column:
     )
 
 
-def title_case(text: Column) -> Column:
-    """Upper-case each letter that starts the text or follows a non-letter,
-    lower-case every other letter ("o'neil a+b" becomes "O'Neil A+B")."""
-    chars = F.split(text, "", -1)
-    return F.array_join(
-        F.transform(
-            chars,
-            lambda c, i: F.when(
-                (i == 0) | ~F.get(chars, i - 1).rlike(r"^\p{L}$"), F.upper(c)
-            ).otherwise(F.lower(c)),
+def title_case_chars(chars: Column) -> Column:
+    """Join an array of characters, upper-casing each letter that starts the text or follows a
+    non-letter and lower-casing every other letter ("o'neil a+b" becomes "O'Neil A+B").
+
+    A fold carries whether the previous character was a letter, so the array is read once.
+    """
+    start = F.struct(F.lit(False).alias("after_letter"), F.lit("").alias("text"))
+    folded = F.aggregate(
+        chars,
+        start,
+        lambda acc, c: F.struct(
+            c.rlike(r"^\p{L}$").alias("after_letter"),
+            F.concat(acc["text"], F.when(acc["after_letter"], F.lower(c)).otherwise(F.upper(c))).alias("text"),
         ),
-        "",
     )
+    return folded["text"]
 
 
-def fund_name_of(candidate: Column) -> Column:
-    collapsed = F.trim(F.regexp_replace(candidate, _SEPARATORS, " "))
-    filler = "(?iU)\\b(" + "|".join(FILLER_WORDS) + ")\\b"
-    without_filler = F.regexp_replace(collapsed, filler, " ")
-    first = _keep_name_tokens(F.split(F.trim(without_filler), " +", -1))
-    second = _keep_name_tokens(F.split(candidate, _SEPARATORS, -1))
-    tokens = F.when(F.size(first) > 0, first).otherwise(second)
-    return F.when(F.size(tokens) == 0, F.lit("Unknown")).otherwise(
-        title_case(F.array_join(tokens, " "))
+def _first_non_empty(first: Column, second: Column) -> Column:
+    """``first`` unless it is empty, else ``second``; each array is referred to once."""
+    return F.aggregate(
+        F.array(first, second),
+        F.array().cast("array<string>"),
+        lambda acc, x: F.when(F.size(acc) > 0, acc).otherwise(x),
     )
 
 
-def parse_file_name(file_name: str | Column) -> Column:
-    """Struct of (date_token, month, fund_name) parsed from a file name."""
-    base = base_name(file_name)
-    token = date_token(base)
-    candidate = F.when(
-        token.isNull(), base
-    ).otherwise(F.overlay(base, F.lit(" "), F.position(token, base), F.length(token)))
-    return F.struct(
-        token.alias("date_token"),
-        month_of_token(token).alias("month"),
-        fund_name_of(candidate).alias("fund_name"),
+_TEMPORARY = ["_fn_base", "_fn_token", "_fn_candidate", "_fn_first", "_fn_second", "_fn_tokens", "_fn_chars"]
+
+
+def with_file_name_parts(df: DataFrame, file_name: str = "file_name") -> DataFrame:
+    """Add ``date_token``, ``month`` ('YYYY-MM' or NULL) and ``fund_name`` parsed from a file-name column.
+
+    Each stage is its own projection and refers to the previous stage's
+    column once, so even when the optimizer inlines the stages (to push a
+    filter down, say) the expression grows linearly, not exponentially.
+    """
+    filler = "(?iU)\\b(" + "|".join(FILLER_WORDS) + ")\\b"
+    base = F.col("_fn_base")
+    token = F.col("_fn_token")
+    candidate = F.col("_fn_candidate")
+    staged = (
+        df.withColumn("_fn_base", base_name(F.col(file_name)))
+        .withColumn("_fn_token", date_token(base))
+        .withColumn("date_token", token)
+        .withColumn("month", month_of_token(token))
+        .withColumn("_fn_candidate", F.coalesce(F.array_join(F.split(base, token, 2), " "), base))
+        .withColumn(
+            "_fn_first",
+            _keep_name_tokens(
+                F.split(
+                    F.trim(F.regexp_replace(F.trim(F.regexp_replace(candidate, _SEPARATORS, " ")), filler, " ")),
+                    " +",
+                    -1,
+                )
+            ),
+        )
+        .withColumn("_fn_second", _keep_name_tokens(F.split(candidate, _SEPARATORS, -1)))
+        .withColumn("_fn_tokens", _first_non_empty(F.col("_fn_first"), F.col("_fn_second")))
+        .withColumn("_fn_chars", F.split(F.array_join("_fn_tokens", " "), "", -1))
+        .withColumn("fund_name", F.coalesce(F.nullif(title_case_chars(F.col("_fn_chars")), F.lit("")),
+                                            F.lit("Unknown")))
     )
+    return staged.drop(*_TEMPORARY)

@@ -30,7 +30,7 @@ from fundlens.functions.csv_text import (
     null_if_missing,
     raw_cell_count,
 )
-from fundlens.functions.file_names import parse_file_name
+from fundlens.functions.file_names import with_file_name_parts
 from fundlens.operators.distinct import distinct_keeping_values
 from fundlens.schemas import HOLDINGS_COLUMNS, NUMBER_COLUMNS, TEXT_COLUMNS
 
@@ -73,17 +73,16 @@ def delivery_summary(lines: DataFrame) -> DataFrame:
         "header_names", F.transform("header_cells", normalize_header_name)
     )
     newest = Window.partitionBy("file_name")
-    parsed = parse_file_name(F.col("file_name"))
-    return with_header.select(
+    return with_file_name_parts(with_header).select(
         "delivery_id",
         "file_name",
         "arrived_at",
         "header_line",
         "header_cells",
         "header_names",
-        parsed["date_token"].alias("date_token"),
-        parsed["fund_name"].alias("fund_name"),
-        parsed["month"].alias("month"),
+        "date_token",
+        "fund_name",
+        "month",
         _reject_reason(
             F.col("_all_empty"), F.col("_undecodable"), F.col("header_names"),
             F.col("_max_cells"), F.col("header_cells"),
@@ -177,24 +176,21 @@ def within_file_duplicates(lines: DataFrame) -> DataFrame:
 
 def parse_report_file_names(lines: DataFrame) -> DataFrame:
     """Fund name and month of every distinct file name."""
-    parsed = parse_file_name(F.col("file_name"))
-    return lines.select("file_name").distinct().select(
-        "file_name", parsed["fund_name"].alias("fund_name"), parsed["month"].alias("month")
-    )
+    return with_file_name_parts(lines.select("file_name").distinct()).select("file_name", "fund_name", "month")
 
 
 def file_name_parse_failures(lines: DataFrame) -> DataFrame:
     """File names giving no date, an invalid date, or no fund name."""
-    parsed = parse_file_name(F.col("file_name"))
-    names = lines.select("file_name").distinct().select("file_name", parsed.alias("_p"))
+    names = with_file_name_parts(lines.select("file_name").distinct())
     problem = (
-        F.when(F.col("_p.date_token").isNull(), F.lit("no_date"))
-        .when(F.col("_p.month").isNull(), F.lit("invalid_date"))
-        .when(F.col("_p.fund_name") == "Unknown", F.lit("no_fund_name"))
-    )
-    return names.select("file_name", F.col("_p.fund_name").alias("fund_name"), problem.alias("problem")).where(
-        F.col("problem").isNotNull()
+        F.when(F.col("date_token").isNull(), F.lit("no_date"))
+        .when(F.col("month").isNull(), F.lit("invalid_date"))
+        .when(F.col("fund_name") == "Unknown", F.lit("no_fund_name"))
     )
+    # Rows without a problem yield nothing from the explode.  Unlike a filter, the explode
+    # is not pushed below the parsing stages, which would inline them all into one condition.
+    found = F.when(problem.isNotNull(), F.array(F.struct("file_name", "fund_name", problem.alias("problem"))))
+    return names.select(F.explode(found).alias("_f")).select("_f.*")
 
 
 def normalize_report_headers(summary: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.columns import match_key, month_start
-from fundlens.functions.file_names import parse_file_name
+from fundlens.functions.file_names import with_file_name_parts
 from fundlens.operators import ingest as ing
 from fundlens.operators import performance as perf
 from fundlens.operators import prices as px
@@ -88,8 +88,8 @@ def dedupe_within_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_name_parts(spark, data_dir) -> DataFrame:
-    parsed = parse_file_name(F.col("file_name"))
-    return _lines(spark, data_dir).select("file_name").distinct().select("file_name", parsed.alias("_p"))
+    parts = with_file_name_parts(_lines(spark, data_dir).select("file_name").distinct())
+    return parts.select("file_name", F.struct("date_token", "month", "fund_name").alias("_p"))
 
 
 def manifest_date_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fundlens.functions.file_names import parse_file_name
+from fundlens.functions.file_names import with_file_name_parts
 
 CASES = [
     ("Fund Alder.31-03-2021 - details.csv", "2021-03", "Alder"),
@@ -29,9 +29,8 @@ CASES = [
 
 
 def _parse(spark, names):
-    df = spark.createDataFrame([(n,) for n in names], "file_name string")
-    p = parse_file_name(F.col("file_name"))
-    return {r[0]: (r[1], r[2]) for r in df.select("file_name", p["month"], p["fund_name"]).collect()}
+    df = with_file_name_parts(spark.createDataFrame([(n,) for n in names], "file_name string"))
+    return {r[0]: (r[1], r[2]) for r in df.select("file_name", "month", "fund_name").collect()}
 
 
 def test_documented_cases(spark):
