@@ -49,22 +49,42 @@ class HoldingsTable:
     replaced by rewriting only the months they fall in.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, table_name: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.table_name = table_name
+
+    def _sync_catalog(self) -> None:
+        """Let a catalog table over this location see partitions written since it was created."""
+        if self.table_name:
+            self.spark.sql(f"ALTER TABLE {self.table_name} RECOVER PARTITIONS")
+            self.spark.sql(f"REFRESH TABLE {self.table_name}")
 
     @classmethod
-    def create_if_absent(cls, spark: SparkSession, path: str) -> "HoldingsTable":
-        """Create an empty table at ``path`` unless one is there already."""
+    def create_if_absent(cls, spark: SparkSession, path: str, table_name: str | None = None) -> "HoldingsTable":
+        """Create an empty table at ``path`` unless one is there already.
+
+        With ``table_name`` the location is also registered in the session
+        catalog (``CREATE TABLE IF NOT EXISTS ... USING parquet PARTITIONED BY
+        (month)``), so SQL can query it by name.
+        """
         empty = spark.createDataFrame([], HOLDINGS_SCHEMA)
         empty.write.mode("ignore").partitionBy("month").parquet(path)
-        return cls(spark, path)
+        if table_name:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in HOLDINGS_SCHEMA.fields)
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table_name} ({columns}) USING parquet "
+                f"PARTITIONED BY (month) LOCATION '{path}'"
+            )
+        return cls(spark, path, table_name)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(HOLDINGS_SCHEMA).parquet(self.path).select(*HOLDINGS_COLUMNS)
 
     def append(self, rows: DataFrame) -> None:
+        """Append rows, matching columns by name; repeats are kept."""
         rows.select(*HOLDINGS_COLUMNS).write.mode("append").partitionBy("month").parquet(self.path)
+        self._sync_catalog()
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the month partitions present in ``rows``, in one job commit.
@@ -82,6 +102,7 @@ class HoldingsTable:
             .partitionBy("month")
             .parquet(self.path)
         )
+        self._sync_catalog()
 
     def replace_fund_months(self, new_rows: DataFrame) -> None:
         """Merge new reports: every fund-month they contain replaces its old rows.
