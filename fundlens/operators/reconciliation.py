@@ -243,3 +243,22 @@ def approx_price_difference_quantiles(reconciled: DataFrame, accuracy: int = 10_
         .select("asset_type", F.col("_q")[0].alias("p01"), F.col("_q")[1].alias("p50"),
                 F.col("_q")[2].alias("p99"))
     )
+
+
+def fund_reconciliation_summary(as_of_month_end: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per fund, month and asset type: positions, how many were priced, how many break the tolerance.
+
+    Works on ``reconcile_as_of_month_end`` rows, so every month is judged by
+    the prices in force at its own end.  ``worst_relative_difference`` is the
+    largest |fund price / reference price - 1| among priced rows with a
+    non-zero reference price.
+    """
+    ref = F.col("reference_price")
+    relative = F.when(ref != 0, F.abs(F.col("fund_price") / ref - 1.0))
+    is_break = F.col("price_difference").isNotNull() & (F.abs(F.col("price_difference")) > F.abs(ref) * tolerance)
+    return as_of_month_end.groupBy("fund_name", "month", "asset_type").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count_if(ref.isNotNull()).alias("priced"),
+        F.count_if(is_break).alias("breaks"),
+        F.max(relative).alias("worst_relative_difference"),
+    )

@@ -556,6 +556,15 @@ STREAM_LATEST_PRICES_SQL = """SELECT asset_type, instrument, price, datetime FRO
 WHERE rn = 1"""
 
 
+FUND_RECONCILIATION_SUMMARY_SQL = "WITH as_of AS (" + RECONCILE_AS_OF_MONTH_END_SQL + """)
+SELECT fund_name, month, asset_type, count(*) AS positions, count(reference_price) AS priced,
+       count(*) FILTER (WHERE price_difference IS NOT NULL
+                        AND abs(price_difference) > 0.01 * abs(reference_price)) AS breaks,
+       max(CASE WHEN reference_price <> 0 THEN abs(fund_price / reference_price - 1) END)
+           AS worst_relative_difference
+FROM as_of GROUP BY 1, 2, 3"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL, for every job whose result the SQL states exactly."""
     found = {}

@@ -100,3 +100,8 @@ def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundlens.operators.peer_groups import price_anomaly_scores as scores
 
     return scores(*_inputs(spark, data_dir))
+
+
+def fund_reconciliation_summary(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Month-end review: priced positions and price breaks per fund, month and asset type."""
+    return rec.fund_reconciliation_summary(rec.reconcile_as_of_month_end(*_inputs(spark, data_dir)), tolerance)
