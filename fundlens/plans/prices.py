@@ -61,7 +61,7 @@ def load_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = []
     for name in REFERENCE_TABLES:
-        df = tables.read_table(spark, data_dir, name)
+        df = tables.read_table(spark, data_dir, name, validate=True)
         df.createOrReplaceTempView(name)
         counts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
     return reduce(DataFrame.unionByName, counts)

@@ -52,10 +52,18 @@ def conform(df: DataFrame, schema: StructType, name: str) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables from a data folder with its fixed schema."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return conform(df, TABLE_SCHEMAS[name], name)
+def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = False) -> DataFrame:
+    """Read one of the known tables from a data folder with its fixed schema.
+
+    By default the declared schema is given to the reader, which then skips
+    reading file footers to infer one; a stored column of another type fails
+    the scan.  ``validate=True`` infers the stored schema first and fails
+    early on a missing or retyped column.
+    """
+    schema = TABLE_SCHEMAS[name]
+    if validate:
+        return conform(spark.read.parquet(table_path(data_dir, name)), schema, name)
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def holdings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,20 @@ def test_replace_fund_months_touches_only_their_months(spark, scratch):
     table.replace_fund_months(new_df)
     assert bag(table.read().where(F.col("month").isNotNull()).collect()) == bag(
         [r for r in expected if r[10] is not None])
+
+
+def test_reference_loading_rejects_a_retyped_column(spark, scratch):
+    import pytest
+
+    from fundlens.plans.prices import load_reference_tables
+    from fundlens.sources.tables import SchemaMismatch
+
+    # Made-up reference tables; the price column is stored as text.
+    spark.createDataFrame([("B000001", "XS1")], "sedol string, isin string").write.parquet(
+        f"{scratch}/bond_reference.parquet")
+    spark.createDataFrame([("XS1", "100", None)], "isin string, price string, datetime timestamp").write.parquet(
+        f"{scratch}/bond_prices.parquet")
+    spark.createDataFrame([("A", 1.0, None)], "symbol string, price double, datetime timestamp").write.parquet(
+        f"{scratch}/equity_prices.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_reference_tables(spark, scratch)
