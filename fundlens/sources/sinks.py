@@ -118,6 +118,7 @@ class HoldingsTable:
         old_in_touched = old.join(touched_months, old["month"].eqNullSafe(touched_months["month"]), "left_semi")
         kept = old_in_touched.join(new_fund_months, ["fund_name", "month"], "left_anti")
         self._overwrite_partitions(kept.unionByName(new))
+        new.unpersist()
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the table's contents with ``rows``, derived from every partition, in one job commit.
