@@ -42,38 +42,47 @@ def best_performing_funds(spark: SparkSession, data_dir: str, output_path: str |
 
 
 def fund_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market value and realised P/L per fund and month, cash and repeats included."""
     return perf.fund_month_totals(tables.holdings(spark, data_dir))
 
 
 def fund_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate of return of every fund-month that has a previous reported month."""
     return perf.fund_monthly_returns(tables.holdings(spark, data_dir))
 
 
 def fund_return_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fund's position within its month by rate of return, with a percentile."""
     return perf.fund_return_ranking(tables.holdings(spark, data_dir))
 
 
 def best_fund_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each calendar quarter's best fund by compounded monthly return."""
     return perf.best_fund_per_quarter(tables.holdings(spark, data_dir))
 
 
 def cumulative_fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain-linked growth index per fund, starting from 1; infinite returns are left out."""
     return perf.cumulative_fund_returns(tables.holdings(spark, data_dir))
 
 
 def rolling_12m_fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compounded return over the trailing twelve calendar months, when all twelve have a finite return."""
     return perf.rolling_12m_fund_returns(tables.holdings(spark, data_dir))
 
 
 def fund_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, best and worst of each fund's finite monthly returns."""
     return perf.fund_return_volatility(tables.holdings(spark, data_dir))
 
 
 def fund_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of each fund's growth index (start value 1 counts as a peak)."""
     return perf.fund_max_drawdown(tables.holdings(spark, data_dir))
 
 
 def fund_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar months with no rows strictly between each fund's first and last reported month."""
     return perf.fund_reporting_gaps(tables.holdings(spark, data_dir))
 
 

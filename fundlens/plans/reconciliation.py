@@ -42,14 +42,17 @@ def reconcile_prices(spark: SparkSession, data_dir: str, output_path: str | None
 
 
 def price_breaks(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Reconciled rows whose price differs from the reference by more than ``tolerance`` relative."""
     return rec.price_breaks(rec.reconcile_prices(*_inputs(spark, data_dir)), tolerance)
 
 
 def unpriced_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions left without a reference price, counted by asset type and reason."""
     return rec.unpriced_positions(rec.reconcile(*_inputs(spark, data_dir)))
 
 
 def bond_isin_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every government bond position with its ISIN (own, looked up by SEDOL, or none) and its source."""
     resolved = rec.resolve_bond_isins(tables.holdings(spark, data_dir), tables.bond_reference(spark, data_dir))
     return resolved.select(
         "fund_name", "month", "symbol", "sedol", F.col("resolved_isin").alias("isin"),
@@ -58,14 +61,17 @@ def bond_isin_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_as_of_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position against the reference price in force at the end of its own month."""
     return rec.reconcile_as_of_month_end(*_inputs(spark, data_dir))
 
 
 def price_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of positions per month and asset type with a reference price dated in that month."""
     return rec.price_coverage_by_month(*_inputs(spark, data_dir))
 
 
 def approx_price_difference_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1st, 50th and 99th percentile of price differences per asset type."""
     return rec.approx_price_difference_quantiles(rec.reconcile_prices(*_inputs(spark, data_dir)))
 
 
