@@ -4,7 +4,6 @@ import datetime
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundlens.functions.file_names import with_file_name_parts
 
