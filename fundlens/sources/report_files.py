@@ -5,7 +5,9 @@ the fund and month, its modification time is the arrival time.  Files are
 read whole (one task per file, report files being one fund-month each) and
 split into lines inside the JVM, so the header is always line 0 of its own
 file and the plan does not grow with the number of files.  Bytes that are
-not valid UTF-8 arrive as U+FFFD, which the loader rejects.
+not valid UTF-8 arrive as U+FFFD, which the loader rejects.  As with every
+Spark file source, names starting with ``_`` or ``.`` are treated as hidden
+and skipped, and a name's literal ``+`` is kept (file metadata is URL-encoded).
 """
 
 from __future__ import annotations
