@@ -81,12 +81,15 @@ def best_performing_funds(holdings: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("month").orderBy(
         F.desc("rate_of_return"), F.asc("fund_name")
     )
+    # One row per month remains, so it is moved into a single partition and sorted
+    # there: no range-partitioning sample pass, and the windows above stay parallel.
     return (
         fund_monthly_returns(holdings)
         .withColumn("_rank", F.row_number().over(by_month))
         .where("_rank = 1")
         .drop("_rank")
-        .orderBy("month")
+        .repartition(1)
+        .sortWithinPartitions("month")
     )
 
 

@@ -32,8 +32,8 @@ def best_funds_report(spark: SparkSession, holdings: DataFrame, output_path: str
     if holdings.isEmpty():
         return result
     path = output_path or fresh_dir(spark, "best-performing-funds")
-    write_csv_report(result.coalesce(1), path)
-    return read_csv_report(spark, path, BEST_FUNDS_SCHEMA).orderBy("month")
+    write_csv_report(result, path)
+    return read_csv_report(spark, path, BEST_FUNDS_SCHEMA).repartition(1).sortWithinPartitions("month")
 
 
 def best_performing_funds(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
