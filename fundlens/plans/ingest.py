@@ -19,7 +19,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(lines: DataFrame) -> DataFrame:
-    # One small row per delivery, used by several stages of a job.
+    # One small row per delivery, used by several stages of a job.  It stays cached:
+    # later jobs over the same report lines find it by plan and skip recomputing it.
     return ing.delivery_summary(lines).persist()
 
 
@@ -37,7 +38,6 @@ def load_reports(spark: SparkSession, lines: DataFrame, table: HoldingsTable, qu
     if rows_report_path:
         write_csv_report(ing.rows_per_file(summary, rows), rows_report_path)
     rows.unpersist()
-    summary.unpersist()
     return rows
 
 
@@ -130,7 +130,6 @@ def upsert_fund_reports(spark: SparkSession, data_dir: str, table_path: str | No
     summary = _summary(lines)
     table.replace_fund_months(ing.load_rows(lines, summary))
     quarantine(ing.rejected_lines(lines, summary), quarantine_path or fresh_dir(spark, "quarantine"))
-    summary.unpersist()
     return table.read()
 
 
@@ -155,7 +154,6 @@ def reconcile_new_reports(spark: SparkSession, data_dir: str, output_path: str |
     report = reconcile_loaded_rows(ing.load_rows(lines, summary), tables.ReferenceData.load(spark, data_dir))
     path = output_path or fresh_dir(spark, "new-reports-reconciliation")
     write_csv_report(report, path)
-    summary.unpersist()
     return spark.read.schema(report.schema).option("header", True).option("escape", '"') \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
