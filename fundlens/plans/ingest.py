@@ -202,3 +202,17 @@ def monthly_close_run(spark: SparkSession, data_dir: str, table_path: str | None
     write_csv_report(rec.reconcile_prices(holdings, ref.bond_reference, ref.bond_prices, ref.equity_prices),
                      f"{out}/reconciliation")
     return best_funds_report(spark, holdings, f"{out}/best_performing_funds")
+
+
+def ingest_report_folder(spark: SparkSession, folder: str, table_path: str, quarantine_path: str,
+                         rows_report_path: str | None = None) -> DataFrame:
+    """Load a folder of delivered CSV report files into the holdings table (created if absent).
+
+    Each ``*.csv`` file is one delivery named like the report; the folder is
+    read in one plan however many files it holds.  Returns the holdings table.
+    """
+    from fundlens.sources.report_files import read_report_files
+
+    table = HoldingsTable.create_if_absent(spark, table_path)
+    load_reports(spark, read_report_files(spark, folder), table, quarantine_path, rows_report_path)
+    return table.read()
