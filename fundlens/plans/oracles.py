@@ -189,8 +189,8 @@ _PRICE_ROWS = """price_rows AS (
 _PANEL = _PRICE_ROWS + """,
 panel AS (
     SELECT asset_type, instrument, month, price, datetime FROM (
-        SELECT *, CAST(date_trunc('month', datetime) AS DATE) AS month,
-               row_number() OVER (PARTITION BY asset_type, instrument, CAST(date_trunc('month', datetime) AS DATE)
+        SELECT *, CAST(date_trunc('month', datetime AT TIME ZONE 'UTC') AS DATE) AS month,
+               row_number() OVER (PARTITION BY asset_type, instrument, CAST(date_trunc('month', datetime AT TIME ZONE 'UTC') AS DATE)
                                   ORDER BY datetime DESC, price DESC) AS rn
         FROM price_rows)
     WHERE rn = 1
@@ -304,7 +304,7 @@ dated_positions AS (
 
 RECONCILE_AS_OF_MONTH_END_SQL = "WITH " + _POSITIONS + """,
 monthly AS (
-    SELECT asset_type, k, CAST(date_trunc('month', datetime) AS DATE) AS m,
+    SELECT asset_type, k, CAST(date_trunc('month', datetime AT TIME ZONE 'UTC') AS DATE) AS m,
            max_by({'d': datetime, 'p': price}, [epoch_us(datetime), coalesce(price, -1e308)]) AS last_row
     FROM keyed_prices GROUP BY 1, 2, 3
 ),
@@ -323,7 +323,7 @@ LEFT JOIN in_force f ON f.asset_type = p.asset_type AND f.k = p.k AND f.month_da
 
 PRICE_COVERAGE_BY_MONTH_SQL = "WITH " + _POSITIONS + """,
 priced AS (
-    SELECT DISTINCT asset_type, k, CAST(date_trunc('month', datetime) AS DATE) AS m
+    SELECT DISTINCT asset_type, k, CAST(date_trunc('month', datetime AT TIME ZONE 'UTC') AS DATE) AS m
     FROM keyed_prices WHERE price IS NOT NULL
 )
 SELECT p.month_date AS month, p.asset_type, count(*) AS positions, count(c.k) AS covered,
