@@ -53,3 +53,18 @@ def test_unique_reference_keys_give_one_row_per_position(data):
     rows = rec.reconcile_prices(holdings, bond_reference, bond_prices, equity_prices).count()
     positions = holdings.where(F.col("financial_type").isin("Government Bond", "Equities")).count()
     assert rows == positions
+
+
+@pytest.mark.parametrize("name", ["monthly_price_panel", "reconcile_as_of_month_end", "price_coverage_by_month",
+                                  "late_report_deliveries", "stale_reference_prices"])
+def test_results_do_not_depend_on_session_time_zone(spark, test_data_root, name):
+    from tests.helpers import job
+
+    folder = os.path.join(test_data_root, "odd")
+    utc = bag(job(name)(spark, folder).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = bag(job(name)(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
