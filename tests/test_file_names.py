@@ -78,3 +78,37 @@ def test_matches_plain_python_on_delivered_names(spark, test_data_root, folder):
     parsed = _parse(spark, names + [c[0] for c in CASES])
     for name, got in parsed.items():
         assert got == _python_parse(name), name
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+WORDS = st.sampled_from(["Fund", "report", "Rpt", "TT", "monthly", "mend", "of", "The", "reportof", "Alpha",
+                         "beta", "O'Neil", "x+y", "breakdown", "Details", "SECURITIES", "001", "Gamma2", "élan"])
+SEPARATORS = st.sampled_from([" ", "_", "-", ".", " - ", "__", " "])
+DATES = st.one_of(
+    st.builds(lambda d, m, y, s: f"{d:02d}{s}{m:02d}{s}{y}", st.integers(0, 32), st.integers(0, 13),
+              st.integers(2019, 2025), st.sampled_from(["-", "_"])),
+    st.builds(lambda d, m, y, s: f"{y}{s}{m:02d}{s}{d:02d}", st.integers(0, 32), st.integers(0, 13),
+              st.integers(2019, 2025), st.sampled_from(["-", "_"])),
+    st.builds(lambda d, m, y: f"{y}{m:02d}{d:02d}", st.integers(0, 32), st.integers(0, 13), st.integers(2019, 2025)),
+    st.builds(lambda d, m, y: f"{d:02d}.{m:02d}.{y}", st.integers(1, 28), st.integers(1, 12), st.integers(2019, 2025)),
+    st.just(""),
+)
+
+
+@st.composite
+def file_names(draw):
+    words = draw(st.lists(WORDS, min_size=0, max_size=4))
+    seps = [draw(SEPARATORS) for _ in words]
+    head = "".join(w + s for w, s in zip(words, seps))
+    tail = draw(st.lists(WORDS, max_size=2))
+    return head + draw(DATES) + ("" if not tail else draw(SEPARATORS) + " ".join(tail)) + ".csv"
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(file_names(), min_size=1, max_size=15))
+def test_generated_names_match_plain_python(spark, names):
+    parsed = _parse(spark, names)
+    for name in names:
+        assert parsed[name] == _python_parse(name), name
