@@ -189,8 +189,9 @@ def _feed_profile(prices: DataFrame, table_name: str, key: str) -> DataFrame:
         .groupBy(match_key(key).alias("_k"))
         .agg(F.count_distinct(key).alias("_spellings"))
     )
-    instruments = spellings.agg(F.count(F.lit(1))).scalar()
-    variants = spellings.agg(F.count_if(F.col("_spellings") > 1)).scalar()
+    keys = spellings.agg(
+        F.struct(F.count(F.lit(1)).alias("instruments"), F.count_if(F.col("_spellings") > 1).alias("variants"))
+    ).scalar()
     return prices.agg(
         F.lit(table_name).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),
@@ -203,8 +204,8 @@ def _feed_profile(prices: DataFrame, table_name: str, key: str) -> DataFrame:
         "null_datetime",
         (F.col("rows") - distinct_rows).alias("repeated_rows"),
         conflicts.alias("conflicting_instants"),
-        instruments.alias("instruments"),
-        variants.alias("spelling_variants"),
+        keys["instruments"].alias("instruments"),
+        keys["variants"].alias("spelling_variants"),
     )
 
 
