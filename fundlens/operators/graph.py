@@ -1,12 +1,11 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation: every vertex starts with its own id as label and
-repeatedly takes the smallest label among itself and its neighbours until no
-label changes.  Each round is one join and one aggregation, both combined
-map-side, so a vertex with very many edges is never gathered in one task.
-Each round's labels are written as a reliable checkpoint in the session's
-checkpoint folder, which cuts the lineage, so a lost executor costs at most
-one round of recomputation.
+Alternates two steps until the edges stop changing: every vertex first hangs
+its larger neighbours, then its smaller ones, under the smallest neighbour.
+That ends in one star per component after a number of rounds that grows with
+the logarithm of its size, whatever its shape.  The minimum per vertex is
+combined before the shuffle, and joins with a vertex of very many edges are
+split by Spark's skew handling.
 """
 
 from __future__ import annotations
@@ -14,36 +13,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.session import ensure_checkpoint_dir
+from fundlens.session import RoundTables
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Edges from each vertex's larger neighbours to its smallest neighbour or itself."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    return both.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Edges from each vertex and its smaller neighbours to the smallest of them; every edge points down."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    others = edges.join(least, "src").where("dst <> least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return others.unionByName(least.select("src", F.col("least").alias("dst")))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
-    (either direction).  Returns ``id, component``.  The loop runs on the
-    driver but only counts changed labels; no data is collected.
+    (either direction).  Returns ``id, component``.  Only a checksum of each
+    round's edges reaches the driver.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    both_ways = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both_ways = both_ways.checkpoint()
-    labels = vertices.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both_ways.join(labels, both_ways["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("component")
-        )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("id")
-            .agg(F.min("component").alias("component"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "id").where(
-            F.col("component") != F.col("_old")
-        )
-        if changed.isEmpty():
-            return updated
-        labels = updated
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    rounds = RoundTables(vertices.sparkSession, "components")
+    down = edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    current, seen = rounds.replace(down.distinct()), None
+    while (now := _checksum(current)) != seen:
+        seen = now
+        if not now[0]:
+            break
+        current = rounds.replace(_hang_smaller(_hang_larger(current)).distinct())
+    roots = current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    return vertices.select("id").distinct().join(roots, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def _checksum(edges: DataFrame) -> tuple:
+    """Row count and an order-free hash of the edges."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Folders made for local sessions that were started without spark.checkpoint.dir.
 _LOCAL_FOLDERS: dict[str, str] = {}
@@ -66,3 +66,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to a fresh shared folder and read it back.
+
+    This cuts the lineage, so a lost executor costs no recomputation, and
+    Spark plans what follows with the table's true size.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class RoundTables:
+    """Tables of an iterative job: each round's is written out and the one before it removed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = fresh_dir(spark, label)
+        self._round = 0
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        self._round += 1
+        path = f"{self._folder}/{self._round}"
+        df.write.parquet(path)
+        if self._round > 1:
+            old = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._round - 1}")
+            old.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(old, True)
+        return self._spark.read.schema(df.schema).parquet(path)
