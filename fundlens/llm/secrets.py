@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![\w+/=.@-])(?=[\w+/=.@-]{0,200}?\d)[\w+/=.@-]{16,}"
+CANDIDATE = r"(?<![\w+/.@-])(?=[\w+/.@-]{0,200}?\d)[\w+/.@-]{16,}={0,2}"
 MASK = "[secret]"
 # Words that announce a secret, and words that announce something harmless of the same shape.
 SECRET_WORDS = "token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential"
