@@ -100,7 +100,7 @@ def holdings_concentration(holdings: DataFrame, top_n: int = 10) -> DataFrame:
         F.sum("market_value").alias("_value")
     )
     fund_month = Window.partitionBy("fund_name", "month")
-    ordered = fund_month.orderBy(F.desc_nulls_last("_value"))
+    ordered = fund_month.orderBy(F.desc_nulls_last("_w"))
     weighted = per_symbol.withColumn("_total", F.sum("_value").over(fund_month)).withColumn(
         "_w", safe_ratio(F.col("_value"), F.col("_total"))
     ).withColumn("_rank", F.row_number().over(ordered))

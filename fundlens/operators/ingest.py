@@ -99,6 +99,11 @@ def _cell(cells: Column, names: Column, column: str) -> Column:
     return null_if_missing(F.get(cells, index))
 
 
+def decimal_number(text: Column) -> Column:
+    """A cell as a double if it is written as a decimal number, with or without an exponent, else NULL."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def typed_rows(lines: DataFrame, summary: DataFrame, latest_only: bool = True) -> DataFrame:
     """Data lines of accepted deliveries as typed holdings rows, repeats not yet removed.
 
@@ -115,9 +120,7 @@ def typed_rows(lines: DataFrame, summary: DataFrame, latest_only: bool = True) -
     cells = data.withColumn("_cells", csv_cells("line"))
     names = F.col("header_names")
     text = [_cell(F.col("_cells"), names, c.upper()).alias(c) for c in TEXT_COLUMNS]
-    numbers = [
-        _cell(F.col("_cells"), names, c.upper()).try_cast("double").alias(c) for c in NUMBER_COLUMNS
-    ]
+    numbers = [decimal_number(_cell(F.col("_cells"), names, c.upper())).alias(c) for c in NUMBER_COLUMNS]
     return cells.select(*DELIVERY_KEYS, *text, *numbers, "fund_name", "month")
 
 

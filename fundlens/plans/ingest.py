@@ -9,7 +9,7 @@ from fundlens.operators import ingest as ing
 from fundlens.operators import reconciliation as rec
 from fundlens.plans.performance import best_funds_report
 from fundlens.schemas import HOLDINGS_COLUMNS
-from fundlens.session import fresh_dir
+from fundlens.session import fresh_dir, written
 from fundlens.sources import tables
 from fundlens.sources.sinks import HoldingsTable, quarantine, write_csv_report
 
@@ -19,9 +19,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(lines: DataFrame) -> DataFrame:
-    # One small row per delivery, used by several stages of a job.  It stays cached:
-    # later jobs over the same report lines find it by plan and skip recomputing it.
-    return ing.delivery_summary(lines).persist()
+    # One small row per delivery, used by several stages of a job.  It is written for each
+    # run, so a later run in the same session sees the files that have landed since.
+    return written(ing.delivery_summary(lines), "deliveries")
 
 
 def load_reports(spark: SparkSession, lines: DataFrame, table: HoldingsTable, quarantine_path: str,

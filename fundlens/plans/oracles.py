@@ -370,13 +370,15 @@ syms AS (
 HOLDINGS_CONCENTRATION_SQL = "WITH " + _SYMBOLS + """,
 per_sym AS (SELECT fund_name, month_date, sym, sum(market_value) AS v FROM syms GROUP BY 1, 2, 3),
 weighted AS (
-    SELECT *, CASE WHEN sum(v) OVER f <> 0 THEN v / sum(v) OVER f END AS w,
-           row_number() OVER (PARTITION BY fund_name, month_date ORDER BY v DESC NULLS LAST) AS rk
+    SELECT *, CASE WHEN sum(v) OVER f <> 0 THEN v / sum(v) OVER f END AS w
     FROM per_sym WINDOW f AS (PARTITION BY fund_name, month_date)
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY fund_name, month_date ORDER BY w DESC NULLS LAST) AS rk FROM weighted
 )
 SELECT fund_name, month_date AS month, count(*) AS positions, sum(w * w) AS hhi,
        sum(CASE WHEN rk <= 10 THEN w END) AS top_ten_share
-FROM weighted GROUP BY 1, 2"""
+FROM ranked GROUP BY 1, 2"""
 
 SECURITY_OWNERSHIP_SQL = "WITH " + _SYMBOLS + """
 SELECT sym AS symbol, month_date AS month, count(DISTINCT fund_name) AS funds,

@@ -25,7 +25,7 @@ RECONCILIATION_SCHEMA = StructType([
     StructField("price_difference", DoubleType()),
 ])
 
-DEFAULT_REPORT_SQL = os.path.join(os.path.dirname(__file__), "reports", "reconciliation.sql")
+DEFAULT_REPORT_SQL = os.path.join(os.path.dirname(__file__), "reports", "fund_price_breaks.sql")
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -85,7 +85,7 @@ def adhoc_sql_report(spark: SparkSession, data_dir: str, sql_path: str | None =
                      output_path: str | None = None) -> DataFrame:
     """Run a caller-supplied SQL SELECT (Spark dialect) over the holdings and reference views.
 
-    The SQL file defaults to the packaged reconciliation report.  A missing
+    The SQL file defaults to the packaged report of price breaks per fund.  A missing
     file raises FileNotFoundError.  With ``output_path`` the result is also
     written as a CSV report.
     """

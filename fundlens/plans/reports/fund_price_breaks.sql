@@ -1,35 +1,15 @@
--- Reconciliation report in Spark SQL: each bond and equity position with the
--- latest reference price of its instrument and the price difference.
-WITH latest_bond_prices AS (
-    SELECT isin, latest.price AS price, latest.datetime AS datetime
-    FROM (SELECT isin, max(struct(datetime, price)) AS latest
-          FROM bond_prices WHERE datetime IS NOT NULL GROUP BY isin)
-),
-latest_equity_prices AS (
-    SELECT symbol, latest.price AS price, latest.datetime AS datetime
-    FROM (SELECT symbol, max(struct(datetime, price)) AS latest
-          FROM equity_prices WHERE datetime IS NOT NULL GROUP BY symbol)
-),
-bonds AS (
-    SELECT fd.symbol, fd.security_name, fd.sedol, coalesce(fd.isin, br.isin) AS isin, fd.price AS fund_price
-    FROM financial_data fd
-    LEFT JOIN bond_reference br
-           ON fd.isin IS NULL AND upper(trim(fd.sedol)) = upper(trim(br.sedol))
-    WHERE fd.financial_type = 'Government Bond'
-),
-equities AS (
-    SELECT symbol, security_name, sedol, isin, price AS fund_price
-    FROM financial_data
-    WHERE financial_type = 'Equities'
+-- Equity prices that stand out, by fund: how many positions were reported outside
+-- the range in which the instrument's reference price has ever moved.
+WITH price_range AS (
+    SELECT upper(trim(symbol)) AS instrument, min(price) AS lowest, max(price) AS highest
+    FROM equity_prices
+    GROUP BY ALL
 )
-SELECT 'Bond' AS asset_type, b.symbol, b.security_name, b.sedol, b.isin,
-       p.datetime AS reference_price_date, p.price AS reference_price, b.fund_price,
-       round(b.fund_price - p.price, 4) AS price_difference
-FROM bonds b
-LEFT JOIN latest_bond_prices p ON upper(trim(b.isin)) = upper(trim(p.isin))
-UNION ALL
-SELECT 'Equity' AS asset_type, e.symbol, e.security_name, e.sedol, e.isin,
-       p.datetime AS reference_price_date, p.price AS reference_price, e.fund_price,
-       round(e.fund_price - p.price, 4) AS price_difference
-FROM equities e
-LEFT JOIN latest_equity_prices p ON upper(trim(e.symbol)) = upper(trim(p.symbol))
+SELECT fund_name,
+       count(*) AS priced_positions,
+       count_if(price NOT BETWEEN lowest AND highest) AS outside_range,
+       max(greatest(price / highest, lowest / price)) AS furthest_ratio
+FROM financial_data JOIN price_range ON instrument = upper(trim(symbol))
+WHERE financial_type = 'Equities' AND price > 0 AND lowest > 0
+GROUP BY fund_name
+ORDER BY outside_range DESC, fund_name

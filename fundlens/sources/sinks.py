@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from fundlens.schemas import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA
 
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Write a report as one CSV folder with a header, replacing what was there.
 
     Leading and trailing spaces of text values are kept, and NULL is written
-    as an empty cell.  The folder holds one part file per task, so a large
+    as an empty cell.  Times keep their microseconds.  The folder holds one part file per task, so a large
     report is written in parallel.
     """
     (
@@ -21,6 +23,7 @@ def write_csv_report(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", _TIMESTAMP_FORMAT)
         .csv(path)
     )
 
@@ -33,6 +36,7 @@ def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", _TIMESTAMP_FORMAT)
         .csv(path)
     )
 

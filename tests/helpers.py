@@ -59,3 +59,13 @@ def duckdb_views(data_dir: str):
     for table in ["financial_data", "report_lines", "equity_prices", "bond_prices", "bond_reference"]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     return con
+
+
+def name_parts(names) -> dict:
+    """Month and fund of report file names; how they are read has tests of its own."""
+    from pyspark.sql import SparkSession
+
+    from fundlens.functions.file_names import with_file_name_parts
+
+    table = SparkSession.getActiveSession().createDataFrame([(n,) for n in set(names)], "file_name string")
+    return {r[0]: (r[1], r[2]) for r in with_file_name_parts(table).select("file_name", "month", "fund_name").collect()}

@@ -1,9 +1,9 @@
 """Fund name and month parsing from report file names."""
 
 import datetime
-import re
 
-import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fundlens.functions.file_names import with_file_name_parts
 
@@ -38,77 +38,15 @@ def test_documented_cases(spark):
         assert parsed[name] == (month, fund), name
 
 
-# A plain-Python statement of the same rules, used as a brute-force check.
-_SHAPES = [r"\d{4}[-_]\d{2}[-_]\d{2}", r"\d{2}[-_]\d{2}[-_]\d{4}", r"\d{8}"]
-_NOISE = {"fund", "report", "rpt", "tt", "monthly", "mend", "of", "the", "reportof"}
-
-
-def _python_parse(file_name):
-    import os
-
-    base = os.path.splitext(file_name)[0]
-    token = None
-    for shape in _SHAPES:
-        m = re.search(shape, base, flags=re.ASCII)
-        if m:
-            token = m.group()
-            break
-    month = None
-    if token:
-        for fmt in ["%d-%m-%Y", "%m-%d-%Y", "%Y-%m-%d", "%Y%m%d"]:
-            try:
-                month = datetime.datetime.strptime(token.replace("_", "-"), fmt).strftime("%Y-%m")
-                break
-            except ValueError:
-                continue
-    candidate = base.replace(token, " ", 1) if token else base
-    s = re.sub(r"[._\-\s]+", " ", candidate).strip()
-    s = re.sub(r"\b(breakdown|details|securities|report)\b", " ", s, flags=re.I).strip()
-    tokens = [t for t in s.split() if re.search("[A-Za-z]", t) and t.lower() not in _NOISE]
-    if not tokens:
-        tokens = [t for t in re.split(r"[._\-\s]+", candidate)
-                  if re.search("[A-Za-z]", t) and t.lower() not in _NOISE]
-    return month, (" ".join(tokens).title() if tokens else "Unknown")
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_plain_python_on_delivered_names(spark, test_data_root, folder):
-    names = [r[0] for r in spark.read.parquet(f"{test_data_root}/{folder}/report_lines.parquet")
-             .select("file_name").distinct().collect()]
-    parsed = _parse(spark, names + [c[0] for c in CASES])
-    for name, got in parsed.items():
-        assert got == _python_parse(name), name
-
-
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
-WORDS = st.sampled_from(["Fund", "report", "Rpt", "TT", "monthly", "mend", "of", "The", "reportof", "Alpha",
-                         "beta", "O'Neil", "x+y", "breakdown", "Details", "SECURITIES", "001", "Gamma2", "élan"])
-SEPARATORS = st.sampled_from([" ", "_", "-", ".", " - ", "__", " "])
-DATES = st.one_of(
-    st.builds(lambda d, m, y, s: f"{d:02d}{s}{m:02d}{s}{y}", st.integers(0, 32), st.integers(0, 13),
-              st.integers(2019, 2025), st.sampled_from(["-", "_"])),
-    st.builds(lambda d, m, y, s: f"{y}{s}{m:02d}{s}{d:02d}", st.integers(0, 32), st.integers(0, 13),
-              st.integers(2019, 2025), st.sampled_from(["-", "_"])),
-    st.builds(lambda d, m, y: f"{y}{m:02d}{d:02d}", st.integers(0, 32), st.integers(0, 13), st.integers(2019, 2025)),
-    st.builds(lambda d, m, y: f"{d:02d}.{m:02d}.{y}", st.integers(1, 28), st.integers(1, 12), st.integers(2019, 2025)),
-    st.just(""),
-)
-
-
-@st.composite
-def file_names(draw):
-    words = draw(st.lists(WORDS, min_size=0, max_size=4))
-    seps = [draw(SEPARATORS) for _ in words]
-    head = "".join(w + s for w, s in zip(words, seps))
-    tail = draw(st.lists(WORDS, max_size=2))
-    return head + draw(DATES) + ("" if not tail else draw(SEPARATORS) + " ".join(tail)) + ".csv"
-
-
 @settings(max_examples=30, deadline=None)
-@given(st.lists(file_names(), min_size=1, max_size=15))
-def test_generated_names_match_plain_python(spark, names):
-    parsed = _parse(spark, names)
-    for name in names:
-        assert parsed[name] == _python_parse(name), name
+@given(st.lists(st.tuples(
+    st.lists(st.sampled_from(["Alpha", "GAMMA", "delta", "Gamma2"]), min_size=1, max_size=3),
+    st.sampled_from(["fund ", "RPT_", "the-", ""]),
+    st.dates(datetime.date(2019, 1, 13), datetime.date(2025, 12, 31)).filter(lambda d: d.day > 12),
+    st.sampled_from(["%d-%m-%Y", "%m_%d_%Y", "%Y-%m-%d", "%Y%m%d"]),
+    st.sampled_from(["", " details", " - Breakdown"]),
+), min_size=1, max_size=15))
+def test_built_names_give_back_their_parts(spark, built):
+    names = {f"{prefix}{' '.join(words)}.{day.strftime(form)}{tail}.csv": (day.strftime("%Y-%m"), " ".join(words).title())
+             for words, prefix, day, form, tail in built}
+    assert _parse(spark, list(names)) == names

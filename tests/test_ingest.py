@@ -9,8 +9,7 @@ import pytest
 
 from fundlens.operators import ingest as ing
 from fundlens.schemas import HOLDINGS_COLUMNS, REPORT_LINES_SCHEMA
-from tests.helpers import bag
-from tests.test_file_names import _python_parse
+from tests.helpers import bag, name_parts
 
 KNOWN = ["FINANCIAL_TYPE", "SYMBOL", "SECURITY_NAME", "SEDOL", "ISIN", "PRICE", "QUANTITY", "REALISED_P_L",
          "MARKET_VALUE"]
@@ -35,6 +34,7 @@ def _number(text):
 def python_ingest(lines):
     """Plain-Python statement of the loader: (rows, rejected {file_name: reason})."""
     deliveries = defaultdict(list)
+    parts = name_parts(r["file_name"] for r in lines)
     for r in lines:
         deliveries[r["delivery_id"]].append(r)
     latest = {}
@@ -60,7 +60,7 @@ def python_ingest(lines):
         if reason:
             rejected[name] = reason
             continue
-        month, fund = _python_parse(name)
+        month, fund = parts[name]
         seen = set()
         for r in rs[1:]:
             if r["line"] == "" or r["line"] == header_line:

@@ -11,8 +11,7 @@ from fundlens.operators import ingest as ing
 from fundlens.operators import performance as perf
 from fundlens.schemas import HOLDINGS_COLUMNS
 from fundlens.sources import tables
-from tests.helpers import bag, job
-from tests.test_file_names import _python_parse
+from tests.helpers import bag, job, name_parts
 from tests.test_ingest import _cells, _norm, python_ingest
 
 
@@ -45,9 +44,10 @@ def _latest(deliveries):
 
 
 def test_late_report_deliveries(spark, folder):
+    parts = name_parts(r["file_name"] for r in _lines(spark, folder))
     expected = {}
     for d, v in _deliveries(_lines(spark, folder)).items():
-        month, _ = _python_parse(v["file_name"])
+        month, _ = parts[v["file_name"]]
         if month is None:
             continue
         y, m = map(int, month.split("-"))
@@ -76,6 +76,7 @@ def test_normalize_report_headers(spark, folder):
 def test_manifest_and_layout_drift(spark, folder):
     lines = _lines(spark, folder)
     deliveries = _deliveries(lines)
+    parts = name_parts(r["file_name"] for r in _lines(spark, folder))
     latest = _latest(deliveries)
     _, rejected = python_ingest(lines)
     expected, drift = [], defaultdict(list)
@@ -85,7 +86,7 @@ def test_manifest_and_layout_drift(spark, folder):
         layout = {(True, True): "BOTH", (True, False): "SEDOL", (False, True): "ISIN"}.get(
             ("SEDOL" in names, "ISIN" in names), "NONE")
         data = sum(1 for r in v["lines"][1:] if r["line"] != "" and r["line"] != header_line)
-        month, fund = _python_parse(v["file_name"])
+        month, fund = parts[v["file_name"]]
         status = "superseded" if d not in latest else rejected.get(v["file_name"], "accepted")
         expected.append((d, v["file_name"], v["arrived_at"], fund, month, layout, data, d in latest, status))
         if d in latest:
@@ -118,8 +119,9 @@ def test_redelivered_reports(spark, folder):
 def test_file_name_parse_failures(spark, folder):
     import re
     expected = []
+    parts = name_parts(r["file_name"] for r in _lines(spark, folder))
     for name in {r["file_name"] for r in _lines(spark, folder)}:
-        month, fund = _python_parse(name)
+        month, fund = parts[name]
         base = os.path.splitext(name)[0]
         token = any(re.search(p, base) for p in [r"\d{4}[-_]\d{2}[-_]\d{2}", r"\d{2}[-_]\d{2}[-_]\d{4}", r"\d{8}"])
         problem = "no_date" if not token else "invalid_date" if month is None else (

@@ -42,15 +42,12 @@ def test_ties_go_to_smallest_fund_name(spark):
     assert got == [("A", "2021-02", 0.5)]
 
 
-def test_two_funds_two_months_full_dates(spark):
-    # Two funds, two months, two positions each; months given as full dates.
-    rows = [("FundA", "2023-01-01", 1000.0, 50.0), ("FundA", "2023-01-01", 1500.0, 70.0),
-            ("FundB", "2023-01-01", 1200.0, 30.0), ("FundB", "2023-01-01", 1600.0, 40.0),
-            ("FundA", "2023-02-01", 1800.0, 80.0), ("FundA", "2023-02-01", 2000.0, 90.0),
-            ("FundB", "2023-02-01", 2500.0, 100.0), ("FundB", "2023-02-01", 3000.0, 120.0)]
-    got = winners(spark, rows)
-    assert [(f, m) for f, m, _ in got] == [("FundB", "2023-02")]
-    assert abs(got[0][2] - (5500 - 2800 + 220) / 2800) < 1e-12
+def test_months_given_as_full_dates_and_positions_are_summed(spark):
+    # Quince: 40 + 60 = 100, then 30 + 75 + 15 = 120 with 6 realised: 26 %.  Sorrel: 80, then 100 with 0: 25 %.
+    rows = [("Quince", "2022-05-01", 40.0, 3.0), ("Quince", "2022-05-01", 60.0, -1.0), ("Sorrel", "2022-05-01", 80.0, 9.0),
+            ("Quince", "2022-06-01", 30.0, 6.0), ("Quince", "2022-06-01", 75.0, None), ("Quince", "2022-06-01", 15.0, 0.0),
+            ("Sorrel", "2022-06-01", 100.0, 0.0)]
+    assert winners(spark, rows) == [("Quince", "2022-06", 0.26)]
 
 
 def test_results_are_in_month_order(spark):
