@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.session import fresh_dir
+from fundlens.llm.blocks import sized_for_join
+from fundlens.session import fresh_dir, written
 
 _VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 _GZIP = b"\x1f\x8b\x08"
@@ -131,7 +132,8 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     pages = pages.select("page_id", "url", payload.alias("payload"))
     pages = pages.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long")})
     originals = pages.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-    return pages.join(originals.where("n > 1").select("digest", "original"), "digest", "left")
+    repeated = written(originals.where("n > 1").select("digest", "original"), "repeated-payloads")
+    return pages.join(sized_for_join(repeated), "digest", "left")
 
 
 def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 1000, records_per_file: int = 2000) -> None:
