@@ -52,7 +52,7 @@ def test_long_chain_is_one_component(spark):
 
 def test_every_fund_appears_in_the_clusters(spark, small_dir):
     holdings = spark.read.parquet(f"{small_dir}/financial_data.parquet")
-    got = fund_return_clusters(holdings, k=1).collect()
+    got = fund_return_clusters(holdings).collect()
     assert sorted(r.fund_name for r in got) == sorted(r[0] for r in holdings.select("fund_name").distinct().collect())
     assert all((r.cluster is None) == (r.reason is not None) for r in got)
 
