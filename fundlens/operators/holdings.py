@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.columns import is_position, match_key, month_start, safe_ratio
 from fundlens.operators.distinct import distinct_keeping_values
 from fundlens.schemas import HOLDINGS_COLUMNS
+from fundlens.session import written
 
 
 def dated(holdings: DataFrame) -> DataFrame:
@@ -232,5 +233,6 @@ def latest_holdings_snapshot(holdings: DataFrame) -> DataFrame:
     rows = holdings.where(F.col("fund_name").isNotNull() & F.col("month").isNotNull()).withColumn(
         "_month", month_start("month")
     )
-    latest = rows.groupBy("fund_name").agg(F.max("_month").alias("_month"))
+    # Written out, so that Spark knows how few rows it has and need not shuffle the holdings.
+    latest = written(rows.groupBy("fund_name").agg(F.max("_month").alias("_month")), "latest-months")
     return rows.join(latest, ["fund_name", "_month"], "left_semi").select(*HOLDINGS_COLUMNS)

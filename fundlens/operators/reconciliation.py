@@ -2,10 +2,10 @@
 
 Positions keep their raw identifiers for the report and match on normalised
 keys (trimmed, upper-cased).  The reference sides -- the SEDOL lookup and the
-one-row-per-instrument latest prices -- are small next to the holdings, so
-Spark broadcasts them once their measured size is under the broadcast
-threshold and falls back to a sort-merge join (with adaptive skew splitting)
-beyond it.  Holdings never shuffle in the broadcast case.
+one-row-per-instrument latest prices -- are small next to the holdings.  The
+latest prices are written out first, so Spark plans the join with their true
+size: below its broadcast threshold holdings are not shuffled, and beyond it
+they meet in a sort-merge join with adaptive skew splitting.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.columns import match_key, month_start, utc_month
 from fundlens.operators.prices import latest_bond_prices, latest_equity_prices
 from fundlens.schemas import BOND_TYPE, EQUITY_TYPE
+from fundlens.session import written
 
 REPORT_COLUMNS = [
     "asset_type",
@@ -66,6 +67,7 @@ def _match(positions: DataFrame, position_key, latest: DataFrame, latest_key: st
         F.col("price").alias("reference_price"),
         F.col("datetime").alias("reference_price_date"),
     )
+    prices = written(prices, "latest-prices")
     return positions.join(prices, position_key == F.col("_price_key"), "left").withColumn(
         "price_matched", F.col("_price_key").isNotNull()
     ).drop("_price_key")
@@ -193,6 +195,7 @@ def reconcile_as_of_month_end(holdings: DataFrame, bond_reference: DataFrame,
     in_force = months.select(
         "asset_type", "_key", "_month", F.max("_last").over(running).alias("_ref")
     )
+    in_force = written(in_force, "prices-in-force")
     return positions.join(in_force, ["asset_type", "_key", "_month"], "left").select(
         "fund_name",
         "month",

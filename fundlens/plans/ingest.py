@@ -11,7 +11,7 @@ from fundlens.plans.performance import best_funds_report
 from fundlens.schemas import HOLDINGS_COLUMNS
 from fundlens.session import fresh_dir, written
 from fundlens.sources import tables
-from fundlens.sources.sinks import HoldingsTable, quarantine, write_csv_report
+from fundlens.sources.sinks import HoldingsTable, quarantine, read_csv_report, write_csv_report
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +154,7 @@ def reconcile_new_reports(spark: SparkSession, data_dir: str, output_path: str |
     report = reconcile_loaded_rows(ing.load_rows(lines, summary), tables.ReferenceData.load(spark, data_dir))
     path = output_path or fresh_dir(spark, "new-reports-reconciliation")
     write_csv_report(report, path)
-    return spark.read.schema(report.schema).option("header", True).option("escape", '"') \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    return read_csv_report(spark, path, report.schema)
 
 
 def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

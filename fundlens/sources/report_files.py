@@ -4,7 +4,9 @@ Each ``*.csv`` file directly in the folder is one delivery: its name carries
 the fund and month, its modification time is the arrival time.  Files are
 read whole (one task per file, report files being one fund-month each) and
 split into lines inside the JVM, so the header is always line 0 of its own
-file and the plan does not grow with the number of files.  Bytes that are
+file and the plan does not grow with the number of files.  A line break
+inside a quoted cell belongs to the cell, and a byte-order mark at the
+beginning, as spreadsheets write it, is dropped.  Bytes that are
 not valid UTF-8 arrive as U+FFFD, which the loader rejects.  As with every
 Spark file source, names starting with ``_`` or ``.`` are treated as hidden
 and skipped, and a name's literal ``+`` is kept (file metadata is URL-encoded).
@@ -18,6 +20,10 @@ from pyspark.sql import functions as F
 from fundlens.schemas import REPORT_LINES_SCHEMA
 
 
+# One line with its end: quoted cells, which may hold line breaks, and anything else up to the line's end.
+_LINE = r'(?s)(?=.)(?:(?<![^,\n])"(?:[^"]++|"")*+"|[^"\n]++|")*+(?:\n|\z)'
+
+
 def _decoded(url_encoded: F.Column) -> F.Column:
     # File metadata is URL-encoded; a literal '+' must survive the decoding.
     return F.url_decode(F.replace(url_encoded, F.lit("+"), F.lit("%2B")))
@@ -37,9 +43,11 @@ def read_report_files(spark: SparkSession, folder: str, pattern: str = "*.csv")
         _decoded(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace("value", r"\A\uFEFF", "")
+    ended = F.when(body == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(body, F.lit(_LINE), F.lit(0)))
+    texts = F.transform(ended, lambda line: F.regexp_replace(line, r"\r?\n?\z", ""))
     lines = files.select(
-        "_path", "file_name", "arrived_at", F.posexplode(F.split(body, r"\r?\n", -1)).alias("line_no", "line")
+        "_path", "file_name", "arrived_at", F.posexplode(texts).alias("line_no", "line")
     )
     listed = [(path,) for path in files.inputFiles()]
     if listed:

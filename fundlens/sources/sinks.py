@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +48,19 @@ def quarantine(lines: DataFrame, path: str) -> None:
     lines.write.mode("append").partitionBy("reason").parquet(path)
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Holdings columns, dealt so that a month is written by as few tasks as its size asks for."""
+    return rows.select(*HOLDINGS_COLUMNS).hint("rebalance", "month")
+
+
 class HoldingsTable:
     """The holdings table: Parquet files partitioned by month at one location.
 
     Month partitions let readers skip months and let restated fund-months be
-    replaced by rewriting only the months they fall in.
+    replaced by rewriting only the months they fall in.  Changed months are
+    first written whole to ``_merges`` inside the table's folder, which readers
+    do not see; if the job ends while they are put in place, the next writer
+    puts them in place again.  One writer at a time may change a table.
     """
 
     def __init__(self, spark: SparkSession, path: str, table_name: str | None = None):
@@ -80,54 +90,100 @@ class HoldingsTable:
                 f"CREATE TABLE IF NOT EXISTS {table_name} ({columns}) USING parquet "
                 f"PARTITIONED BY (month) LOCATION '{path}'"
             )
-        return cls(spark, path, table_name)
+        table = cls(spark, path, table_name)
+        table.finish_merges()
+        return table
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(HOLDINGS_SCHEMA).parquet(self.path).select(*HOLDINGS_COLUMNS)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, matching columns by name; repeats are kept."""
-        rows.select(*HOLDINGS_COLUMNS).write.mode("append").partitionBy("month").parquet(self.path)
+        self.finish_merges()
+        _by_month(rows).write.mode("append").partitionBy("month").parquet(self.path)
         self._sync_catalog()
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the month partitions present in ``rows``, in one job commit.
+    def _file(self, path: str):
+        """A path with its file system."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-        A dynamic partition overwrite writes every task's output to a staging
-        folder and swaps the partitions in only when the whole job commits.
-        The old files stay in place until then, so ``rows`` may be computed
-        from the partitions being replaced, and a task recomputed after a lost
-        executor still reads them.
-        """
+    def _mark(self, merge: str, mark: str) -> None:
+        path, files = self._file(f"{merge}/{mark}")
+        files.create(path, True).close()
+
+    def _marked(self, mark: str) -> set[str]:
+        """Folders of the merges that carry a mark."""
+        pattern, files = self._file(f"{self.path}/_merges/*/{mark}")
+        return {found.getPath().getParent().toString() for found in files.globStatus(pattern) or []}
+
+    def finish_merges(self) -> None:
+        """Put the months of a merge in place that was committed but cut short."""
+        for merge in self._marked("committed") - self._marked("applied"):
+            self._apply(merge)
+
+    def _apply(self, merge: str) -> None:
         (
-            rows.select(*HOLDINGS_COLUMNS)
+            self.spark.read.schema(HOLDINGS_SCHEMA).parquet(f"{merge}/rows")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
             .parquet(self.path)
         )
+        self._mark(merge, "applied")
         self._sync_catalog()
 
+    def _replace_months(self, rows: DataFrame, deliveries: DataFrame | None = None) -> None:
+        """Replace exactly the months present in ``rows``, which may be computed from the table itself.
+
+        The merge counts from the moment its mark is written, together with
+        the deliveries it holds.
+        """
+        merge = f"{self.path}/_merges/{uuid.uuid4().hex}"
+        _by_month(rows).write.parquet(f"{merge}/rows")
+        if deliveries is not None:
+            deliveries.write.parquet(f"{merge}/deliveries")
+            self._mark(merge, "lists-deliveries")
+        self._mark(merge, "committed")
+        self._apply(merge)
+        staged, files = self._file(f"{merge}/rows")
+        files.delete(staged, True)
+
+    def _without_merged(self, rows: DataFrame) -> DataFrame:
+        """Leave out rows without a month whose delivery an earlier merge has added."""
+        merges = self._marked("committed") & self._marked("lists-deliveries")
+        if not merges:
+            return rows
+        merged = self.spark.read.schema("delivery_id long").parquet(*[f"{m}/deliveries" for m in sorted(merges)])
+        merged = merged.distinct().withColumn("_merged", F.lit(True))
+        return rows.join(merged, "delivery_id", "left").where("month is not null or _merged is null").drop("_merged")
+
     def replace_fund_months(self, new_rows: DataFrame) -> None:
         """Merge new reports: every fund-month they contain replaces its old rows.
 
         A NULL month never matches, so such old rows stay and such new rows
-        are added.  Only the months touched by ``new_rows`` are rewritten, and
-        running the merge again with the same rows gives the same table.
+        are added.  If the rows carry a ``delivery_id``, those without a month
+        are added once however often their delivery is merged.  Only the
+        months in ``new_rows`` are read and rewritten.
         """
-        new = new_rows.select(*HOLDINGS_COLUMNS).persist()
-        touched_months = new.select("month").distinct()
-        new_fund_months = new.where(F.col("month").isNotNull()).select("fund_name", "month").distinct()
-        old = self.read()
-        old_in_touched = old.join(touched_months, old["month"].eqNullSafe(touched_months["month"]), "left_semi")
-        kept = old_in_touched.join(new_fund_months, ["fund_name", "month"], "left_anti")
-        self._overwrite_partitions(kept.unionByName(new))
+        self.finish_merges()
+        known = "delivery_id" in new_rows.columns
+        new = (self._without_merged(new_rows) if known else new_rows).persist()
+        months = [row["month"] for row in new.select("month").distinct().collect()]  # bounded by the calendar
+        if months:
+            touched = F.col("month").isin([m for m in months if m is not None])
+            old = self.read().where(touched | F.col("month").isNull() if None in months else touched)
+            new_fund_months = new.where(F.col("month").isNotNull()).select("fund_name", "month").distinct()
+            kept = old.join(new_fund_months, ["fund_name", "month"], "left_anti").select(*HOLDINGS_COLUMNS)
+            self._replace_months(kept.unionByName(new.select(*HOLDINGS_COLUMNS)),
+                                 new.select("delivery_id").distinct() if known else None)
         new.unpersist()
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Replace the table's contents with ``rows``, derived from every partition, in one job commit.
+        """Replace the table's contents with ``rows``, derived from every partition.
 
         Each month partition in ``rows`` replaces the stored one; ``rows`` must
         therefore cover every month the table holds, as a de-duplication does.
         """
-        self._overwrite_partitions(rows)
+        self.finish_merges()
+        self._replace_months(rows)

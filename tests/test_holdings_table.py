@@ -1,5 +1,6 @@
 """The holdings table: creation, appends by name, merges and rewrites."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundlens.schemas import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA
@@ -40,14 +41,47 @@ def test_replace_fund_months_touches_only_their_months(spark, scratch):
     table.replace_fund_months(new_df)
     expected = [old[2], old[3], old[4]] + new
     assert bag(table.read().collect()) == bag(expected)
-    table.replace_fund_months(new_df)
-    assert bag(table.read().where(F.col("month").isNotNull()).collect()) == bag(
-        [r for r in expected if r[10] is not None])
 
 
-def test_reference_loading_rejects_a_retyped_column(spark, scratch):
-    import pytest
+def test_merging_the_same_deliveries_again_changes_nothing(spark, scratch):
+    table = HoldingsTable.create_if_absent(spark, f"{scratch}/h")
+    old = [_row("A", "2023-01", "X", 1.0), _row("B", "2023-01", "X", 3.0), _row("A", None, "X", 5.0)]
+    table.append(spark.createDataFrame(old, HOLDINGS_SCHEMA))
+    new = [_row("A", "2023-01", "Z", 9.0), _row("A", None, "X", 5.0), _row("A", None, "X", 5.0)]
+    delivered = spark.createDataFrame(new, HOLDINGS_SCHEMA).withColumn("delivery_id", F.lit(7).cast("long"))
+    for _ in range(2):
+        table.replace_fund_months(delivered)
+        assert bag(table.read().collect()) == bag(old[1:] + new)
+    table.replace_fund_months(delivered.withColumn("delivery_id", F.lit(8).cast("long")))
+    assert bag(table.read().collect()) == bag(old[1:] + new + new[1:])
+
+
+def test_a_merge_cut_short_is_finished_by_the_next_writer(spark, scratch, monkeypatch):
+    table = HoldingsTable.create_if_absent(spark, f"{scratch}/h")
+    old = [_row("A", "2023-01", "X", 1.0), _row("B", "2023-01", "X", 3.0), _row("B", "2023-02", "X", 4.0)]
+    table.append(spark.createDataFrame(old, HOLDINGS_SCHEMA))
+    new = spark.createDataFrame([_row("A", "2023-01", "Z", 9.0)], HOLDINGS_SCHEMA)
 
+    def lost(self, merge):
+        raise RuntimeError("the job ended before the months were put in place")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(HoldingsTable, "_apply", lost)
+        with pytest.raises(RuntimeError):
+            table.replace_fund_months(new)
+    assert bag(table.read().collect()) == bag(old)
+    table = HoldingsTable.create_if_absent(spark, f"{scratch}/h")
+    assert bag(table.read().collect()) == bag(old[1:] + new.collect())
+
+
+def test_a_month_is_not_written_by_every_task(spark, scratch):
+    table = HoldingsTable.create_if_absent(spark, f"{scratch}/h")
+    rows = [_row(f"F{i}", f"2023-0{i % 3 + 1}", "X", float(i)) for i in range(300)]
+    table.append(spark.createDataFrame(rows, HOLDINGS_SCHEMA).repartition(16))
+    assert len(table.read().where("fund_name is not null").inputFiles()) <= 4
+
+
+def test_reference_loading_rejects_a_retyped_column(spark, scratch):
     from fundlens.plans.prices import load_reference_tables
     from fundlens.sources.tables import SchemaMismatch
 
