@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.shingles import substring_hashes
+from fundlens.session import written
 
 _GEAR = np.random.default_rng(5).integers(0, 1 << 16, 256, dtype=np.uint16)
 
@@ -67,12 +68,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, bits: int = 5) -> Da
     twice as long.  The copy in the smallest doc_id is the one to keep; the
     others may be cut out.  Repeats within one document, and documents without
     an id or text, give no rows.  A digest found in very many documents is
-    summed up before it is shuffled and joined back under Spark's skew
-    handling, so no task gathers it.
+    summed up before it is shuffled; the sums are written out and joined back
+    under Spark's skew handling, so no task gathers it.
     """
     chunks = chunk_table(docs, bits)
     repeats = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    repeats = repeats.where("first_doc_id < last").select("digest", "first_doc_id")
+    repeats = written(repeats.where("first_doc_id < last").select("digest", "first_doc_id"), "repeated-chunks")
     hits = chunks.join(repeats, "digest")
     in_text = Window.partitionBy("doc_id").orderBy("chunk")
     runs = hits.withColumn("run", F.col("chunk") - F.row_number().over(in_text))
