@@ -68,6 +68,34 @@ def _slab_table(vectors: DataFrame, cosine: float, subspaces: int) -> DataFrame:
     return vectors.select("id", "copies", "embedding").mapInArrow(run, "id long, copies long, vector binary, slabs array<int>, size int")
 
 
+def _near_pairs(points: np.ndarray, budget: float, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a `left` and a `right` point within a squared distance, each once, in parts of bounded size.
+
+    The medians of a few dimensions cut the points into cells.  Points on
+    different sides of some cuts are at least as far apart as both are from
+    those cuts, so one of the two is within half the budget of the other's
+    cell: each point only looks into cells that near.
+    """
+    cuts = min(points.shape[1], 8, max(len(points) // 64, 1).bit_length() - 1)
+    offsets = points[:, :cuts] - np.median(points[:, :cuts], axis=0)
+    above, gaps = offsets > 0, offsets * offsets
+    cells = (np.arange(1 << cuts)[:, None] >> np.arange(cuts) & 1).astype(np.float32)
+    cell = above @ (1 << np.arange(cuts))
+    reached = (gaps * above) @ (1 - cells).T + (gaps * ~above) @ cells.T <= budget / 2
+    norms = (points * points).sum(1)
+    sides = [(left, right)] if np.array_equal(left, right) else [(left, right), (right, left)]
+    for number in range(len(cells)):
+        for looking, held in sides:
+            a, b = np.flatnonzero(looking & reached[:, number]), np.flatnonzero(held & (cell == number))
+            step = 2_000_000 // max(len(b), 1) + 1
+            for i in range(0, len(a) if len(b) else 0, step):
+                part = a[i : i + step]
+                found = np.flatnonzero(norms[part][:, None] + norms[b] - 2 * (points[part] @ points[b].T) <= budget)
+                x, y = part[found // len(b)], b[found % len(b)]
+                once = (x < y) | ~reached[y, cell[x]]  # points that see each other's cells meet twice
+                yield x[once], y[once]
+
+
 def _linked_in_block(rows: pd.DataFrame, cosine: float, subspaces: int) -> pd.DataFrame:
     """Links of one pair of blocks: per vector the number of linked ones, copies counted, and a linked vector."""
     rows = rows.sort_values("id", ignore_index=True)
@@ -79,28 +107,21 @@ def _linked_in_block(rows: pd.DataFrame, cosine: float, subspaces: int) -> pd.Da
     begins = np.append(_subspaces(size, subspaces), size)
     budgets = (2 - 2 * cosine) * np.diff(begins) / size + _SLACK
     inside = rotated[:, begins[subspace] : begins[subspace + 1]].astype(np.float32)
-    norms = (inside * inside).sum(1)
     home, block, copies = rows["home"].to_numpy(), rows["block"].to_numpy(), rows["copies"].to_numpy()
-    left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
     counts, pairs = np.zeros(len(rows), np.int64), []
-    for i in range(0, len(left), 512):
-        for j in range(0, len(right), 4096):
-            a, b = left[i : i + 512], right[j : j + 4096]
-            near = norms[a][:, None] + norms[b] - 2 * (inside[a] @ inside[b].T) <= budgets[subspace] + _SLACK
-            found = np.flatnonzero(near)
-            x, y = a[found // len(b)], b[found % len(b)]
-            kept = (home[x] | home[y]) & ((x < y) if first == second else True)
-            x, y = x[kept], y[kept]
-            for k in range(0, len(x), 50_000):
-                p, q = x[k : k + 50_000], y[k : k + 50_000]
-                shares = np.add.reduceat((rotated[p] - rotated[q]) ** 2, begins[:-1], axis=1) <= budgets
-                links = (shares.argmax(1) == subspace) & shares[:, subspace]  # each pair counts in the first subspace that finds it
-                links &= np.einsum("ij,ij->i", unit[p], unit[q]) >= cosine
-                p, q = p[links], q[links]
-                counts += np.bincount(p, copies[q], len(rows)).astype(np.int64) + np.bincount(q, copies[p], len(rows)).astype(np.int64)
-                root = local_components(len(rows), p, q)
-                joined = np.flatnonzero(root != np.arange(len(rows)))
-                pairs.append((joined, root[joined]))
+    for x, y in _near_pairs(inside, budgets[subspace] + _SLACK, block == first, block == second):
+        kept = home[x] | home[y]
+        x, y = x[kept], y[kept]
+        for k in range(0, len(x), 50_000):
+            p, q = x[k : k + 50_000], y[k : k + 50_000]
+            shares = np.add.reduceat((rotated[p] - rotated[q]) ** 2, begins[:-1], axis=1) <= budgets
+            links = (shares.argmax(1) == subspace) & shares[:, subspace]  # each pair counts in the first subspace that finds it
+            links &= np.einsum("ij,ij->i", unit[p], unit[q]) >= cosine
+            p, q = p[links], q[links]
+            np.add.at(counts, p, copies[q])
+            np.add.at(counts, q, copies[p])
+            ends, place = np.unique(np.concatenate((p, q)), return_inverse=True)
+            pairs.append((ends, ends[local_components(len(ends), place[: len(p)], place[len(p) :])]))
     root = local_components(len(rows), *(np.concatenate(c) for c in zip(*pairs))) if pairs else np.arange(len(rows))
     linked = counts > 0
     ids = rows["id"].to_numpy()
