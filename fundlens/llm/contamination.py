@@ -32,13 +32,13 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Insertions, deletions and replacements of words that turn a into b."""
+    """Insertions, deletions and replacements of words that turn a into the beginning of b closest to it."""
     steps = np.arange(len(b) + 1)
     row = steps.copy()
     for i, word in enumerate(a, 1):
         best = np.minimum(row[1:] + 1, row[:-1] + (b != word))
         row = np.minimum.accumulate(np.concatenate(([i], best)) - steps) + steps
-    return int(row[-1])
+    return int(row.min())
 
 
 def _window_size(words: int) -> int:
@@ -131,7 +131,7 @@ class BenchmarkIndex:
             item = self.items[number]
             allowed = int(self.tolerance * len(item))
             best = found.get((text, number), (allowed + 1, 0))
-            passage = words[start : min(start + len(item), begins[text + 1] - len(gap))]
+            passage = words[start : min(start + len(item) + allowed, begins[text + 1] - len(gap))]
             if best[0] and np.isin(item, passage).sum() >= len(item) - allowed:
                 distance = edit_distance(item, passage)
                 if distance < best[0]:
