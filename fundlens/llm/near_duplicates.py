@@ -181,11 +181,16 @@ def _linked_members(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         present = np.zeros((n, len(part)), np.float32)
         for column, k in enumerate(part):
             present[owner[begins[k] : begins[k] + counts[k]], column] = 1
-        common += np.triu(present @ present.T, 1)
-    x, y = np.nonzero(common)
-    shared = common[x, y].astype(np.int64)
-    linked = 100 * shared >= percent * (sizes[x] + sizes[y] - shared)
-    root = local_components(n, x[linked], y[linked])
+        common += present @ present.T
+    links = []
+    for i in range(0, n, 256):  # a strip at a time, as all members may link with each other
+        shared = common[i : i + 256].astype(np.int64)
+        x, y = np.nonzero(100 * shared >= percent * (sizes[i : i + 256, None] + sizes - shared))
+        upper = x + i < y  # sums are complete above the diagonal only
+        strip = local_components(n, x[upper] + i, y[upper])
+        linked = np.flatnonzero(strip != np.arange(n))
+        links.append((linked, strip[linked]))
+    root = local_components(n, *(np.concatenate(c) for c in zip(*links)))
     joined = np.flatnonzero(root != np.arange(n))
     ids = rows["set_id"].to_numpy()
     return pd.DataFrame({"src": ids[joined], "dst": ids[root[joined]]})
