@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 _GRAMS = (3, 4, 5)
 _BUCKETS = 1 << 17
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_CHARACTERS_AT_ONCE = 4_000_000
+_CHARACTERS_AT_ONCE = 1_000_000
 
 
 class WordNumbers(dict):
