@@ -1,10 +1,12 @@
-"""Repeated passages, found by content-defined chunks.
-
-A gear hash rolls over the bytes of a text and ends a chunk wherever its upper
-bits are zero, which depends only on the last sixteen bytes.  Inserted text
-therefore moves no border behind it, and a passage copied into another
-document is cut into the same chunks there.  Chunks with the same digest in
-several documents are repeats; runs of them are passages.
+"""Repeated passages: every run of `min_words` words that several documents share.
+
+Comparing all windows of that many words would take a row per word.  Instead a
+window is filed under its seed, the part of about half its length with the
+smallest hash (winnowing).  Neighbouring windows mostly have the same seed,
+and equal windows always do, so only seeds that occur in several documents
+are looked at closer.  Where the windows of a seed are the same in all
+documents, they are repeated as a whole; where they differ, at the ends of
+passages and around edits, they are compared one by one.
 """
 
 from __future__ import annotations
@@ -13,76 +15,154 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.shingles import substring_hashes
+from fundlens.llm.shingles import sequence_hashes, substring_hashes
 from fundlens.session import written
 
-_GEAR = np.random.default_rng(5).integers(0, 1 << 16, 256, dtype=np.uint16)
+_SPAN = "first_word int, end_word int, start int, end int"
+
+
+class Windows:
+    """A text's words and the seeds of its windows of `size` words; words are runs of bytes other than white space."""
+
+    def __init__(self, text: str, size: int):
+        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+        inside = np.concatenate(([False], data > 32, [False]))
+        borders = np.flatnonzero(inside[1:] != inside[:-1])
+        self.size, self.starts, self.ends = size, borders[::2], borders[1::2]
+        self.count = max(len(self.starts) - size + 1, 0)
+        if self.count:
+            self.words = substring_hashes(data, self.starts, self.ends)
+            part = (size + 1) // 2
+            first = np.arange(len(self.words) - part + 1)
+            parts = sequence_hashes(self.words, first, first + part)
+            seeds = np.lib.stride_tricks.sliding_window_view(parts, size - part + 1).argmin(axis=1) + np.arange(self.count)
+            # Windows of one seed are neighbours: the first of each group, and the one behind it.
+            self.first = np.flatnonzero(np.concatenate(([True], seeds[1:] != seeds[:-1])))
+            self.behind = np.append(self.first[1:], self.count)
+            self.seeds = parts[seeds[self.first]]
+
+    def spans(self, first: np.ndarray, behind: np.ndarray) -> list[np.ndarray]:
+        """Hash, first word, word behind the end, first byte and end of what the windows from first to behind cover."""
+        end = behind + self.size - 1
+        return [sequence_hashes(self.words, first, end).view(np.int64), first, end, self.starts[first], self.ends[end - 1]]
+
+
+def _batches(rows: Iterator[tuple], names: list[str], size: int = 500) -> Iterator[pa.RecordBatch]:
+    """Record batches of doc_id, 64-bit hashes and spans; each row has an id and arrays of equal length."""
+    held = []
+
+    def batch() -> pa.RecordBatch:
+        ids = np.concatenate([np.full(len(columns[0]), doc_id, np.int64) for doc_id, columns in held])
+        columns = [np.concatenate(c) for c in zip(*(columns for _, columns in held))]
+        wide = len(columns) - 4
+        return pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(c, pa.int64() if i < wide else pa.int32()) for i, c in enumerate(columns))], names)
+
+    for row in rows:
+        held.append(row)
+        if len(held) == size:
+            yield batch()
+            held.clear()
+    if held:
+        yield batch()
+
+
+def seed_table(docs: DataFrame, min_words: int) -> DataFrame:
+    """The seeds of every text, with the hash and place of all that their windows cover."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for doc_id, text in zip(batch.column(0), batch.column(1)):
+                    windows = Windows(text.as_py(), min_words)
+                    if windows.count:
+                        yield doc_id.as_py(), [windows.seeds.view(np.int64), *windows.spans(windows.first, windows.behind)]
 
-def chunk_borders(data: np.ndarray, bits: int = 5) -> np.ndarray:
-    """Ends of the chunks of a byte array: 2**bits bytes on average, the last one at its end."""
-    h = _GEAR[data]
-    for step in (1, 2, 4, 8):  # hashes of windows of 2, 4, 8 and 16 bytes, each from two halves
-        h[step:] += h[:-step] << np.uint16(step)
-    borders = np.flatnonzero(h >> np.uint16(16 - bits) == 0) + 1
-    return borders if len(borders) and borders[-1] == len(data) else np.append(borders, len(data))
+        return _batches(rows(), ["doc_id", "seed", "digest", "first_word", "end_word", "start", "end"])
 
+    return docs.mapInArrow(run, f"doc_id long, seed long, digest long, {_SPAN}")
 
-def chunk_table(docs: DataFrame, bits: int = 5) -> DataFrame:
-    """Chunks of every text: doc_id, digest, number in the text, first byte, end and words begun.
 
-    Rows without an id or text have no chunks.
-    """
+def window_table(docs: DataFrame, min_words: int) -> DataFrame:
+    """Single windows of the texts: those of the seeds whose windows begin at the words listed in `wanted`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for doc_id, text, wanted in zip(*(batch.column(i) for i in range(3))):
+                    windows = Windows(text.as_py(), min_words)
+                    chosen = np.isin(windows.first, wanted.as_py())
+                    first = np.flatnonzero(np.repeat(chosen, windows.behind - windows.first))
+                    yield doc_id.as_py(), windows.spans(first, first + 1)
+
+        return _batches(rows(), ["doc_id", "digest", "first_word", "end_word", "start", "end"])
 
+    return docs.select("doc_id", "text", "wanted").mapInArrow(run, f"doc_id long, digest long, {_SPAN}")
+
+
+def earliest_owners(spans: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Split overlapping spans (first word, word behind the end, first byte, end, document) where the smallest document changes.
+
+    Gives start, end, words and document of each piece.
+    """
+    low, high = min(s[0] for s in spans), max(s[1] for s in spans)
+    owner = np.full(high - low + 2, -1, np.int64)
+    held = np.zeros(high - low + 2, bool)
+    starts, ends = {}, {}
+    for first, end, start, stop, doc in sorted(spans, key=lambda s: -s[4]):
+        owner[first - low + 1 : end - low + 1] = doc
+        held[first - low + 1 : end - low + 1] = True
+        starts[first], ends[end] = start, stop
+    borders = np.flatnonzero((owner[1:] != owner[:-1]) | (held[1:] != held[:-1]))
+    pieces = []
+    for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
+        if held[a + 1]:  # a piece may begin where another ends, or end where another begins
+            first, end = a + low, b + low
+            pieces.append((starts.get(first, ends.get(first)), ends.get(end, starts.get(end)), b - a, int(owner[a + 1])))
+    return pieces
+
+
+def _pieces(spans: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                ids, found = [], []
-                for doc_id, text in zip(*(batch.column(c)[first : first + 500].to_pylist() for c in (0, 1))):
-                    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-                    ends = chunk_borders(data, bits)
-                    starts = np.concatenate(([0], ends[:-1]))
-                    spaces = data <= 32
-                    begun = np.concatenate(([0], np.cumsum(~spaces & np.concatenate(([True], spaces[:-1])))))
-                    ids.append(np.full(len(ends), doc_id))
-                    found.append((substring_hashes(data, starts, ends).view(np.int64), np.arange(len(ends)), starts, ends, begun[ends] - begun[starts]))
-                if ids:
-                    columns = [np.concatenate(c) for c in zip(*found)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(ids), pa.int64()), pa.array(columns[0], pa.int64()), *(pa.array(c, pa.int32()) for c in columns[1:])],
-                        ["doc_id", "digest", "chunk", "start", "end", "words"],
-                    )
+            rows = [(doc_id, *piece) for doc_id, held in zip(batch.column(0).to_pylist(), batch.column(1)) for piece in earliest_owners(list(zip(*(c.to_pylist() for c in held.values.flatten()))))]
+            if rows:
+                types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "start", "end", "words", "first_doc_id"])
 
-    usable = docs.where("doc_id is not null and text <> ''").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return usable.mapInArrow(run, "doc_id long, digest long, chunk int, start int, end int, words int")
+    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word", "start", "end", "first_doc_id")).alias("spans"))
+    return by_doc.mapInArrow(run, "doc_id long, start int, end int, words long, first_doc_id long")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 25, bits: int = 5) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """Passages that occur in more than one document: doc_id, start, end, words, first_doc_id, kept.
 
-    start and end are byte offsets in UTF-8.  Chunks at the edges of a passage
-    rarely match, so a run of `min_words` words stands for a passage about
-    twice as long.  The copy in the smallest doc_id is the one to keep; the
-    others may be cut out.  Repeats within one document, and documents without
-    an id or text, give no rows.  A digest found in very many documents is
-    summed up before it is shuffled; the sums are written out and joined back
-    under Spark's skew handling, so no task gathers it.
+    Every run of at least `min_words` words that another document has too is
+    found, to its last word; white space between words may differ.  start and
+    end are byte offsets in UTF-8.  A passage is split where the smallest
+    document that shares the words changes, so a piece may be shorter than
+    `min_words`.  Pieces with kept = false may all be cut out: one copy of
+    their words stays in another document.  Repeats within one document, and
+    documents without an id or text, give no rows.
+
+    A seed found in very many documents is summed up before it is shuffled;
+    the sums are written out and joined back under Spark's skew handling, so
+    no task gathers it.
     """
-    chunks = chunk_table(docs, bits)
-    repeats = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    repeats = written(repeats.where("first_doc_id < last").select("digest", "first_doc_id"), "repeated-chunks")
-    hits = chunks.join(repeats, "digest")
-    in_text = Window.partitionBy("doc_id").orderBy("chunk")
-    runs = hits.withColumn("run", F.col("chunk") - F.row_number().over(in_text))
-    return (
-        runs.groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
-        .where(F.col("words") >= min_words)
-        .select("doc_id", "start", "end", "words", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("kept"))
-    )
+    usable = docs.where("doc_id is not null and text <> ''").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    seeds = seed_table(usable, min_words)
+    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), (F.min("digest") == F.max("digest")).alias("same"))
+    shared = written(shared.where("first_doc_id < last").select("seed", "first_doc_id", "same"), "repeated-seeds")
+    found = written(seeds.join(shared, "seed").drop("seed", "digest"), "seeds-in-texts")
+    wanted = found.where("not same").groupBy(F.col("doc_id").alias("wanted_doc")).agg(F.collect_list("first_word").alias("wanted"))
+    windows = written(window_table(usable.join(wanted, F.col("doc_id") == F.col("wanted_doc")), min_words), "windows")
+    repeats = windows.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+    repeats = written(repeats.where("first_doc_id < last").select("digest", "first_doc_id"), "repeated-windows")
+    columns = ["doc_id", "first_word", "end_word", "start", "end", "first_doc_id"]
+    pieces = _pieces(found.where("same").select(columns).union(windows.join(repeats, "digest").select(columns)))
+    return pieces.withColumn("kept", F.col("doc_id") == F.col("first_doc_id"))
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

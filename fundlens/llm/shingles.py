@@ -44,15 +44,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def substring_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the substrings data[start:end] of a byte array."""
-    n = len(data)
+def sequence_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the parts codes[start:end] of a sequence of 64-bit numbers."""
+    n = len(codes)
     running = np.empty(n + 1, np.uint64)
     running[0] = 0
-    np.cumsum(_BYTE_CODES[data] * _powers.upto(n), out=running[1:])
+    np.cumsum(codes * _powers.upto(n), out=running[1:])
     return mix((running[ends] - running[starts]) * _inverse_powers.upto(n + 1)[starts])
 
 
+def substring_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the substrings data[start:end] of a byte array."""
+    return sequence_hashes(_BYTE_CODES[data], starts, ends)
+
+
 def shingle_hashes(text: str | None, width: int = 5) -> np.ndarray:
     """The distinct shingles of a text, as sorted unsigned 64-bit hashes."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
