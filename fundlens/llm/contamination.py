@@ -11,10 +11,12 @@ recall, and an exact edit distance decides on each candidate.
 from __future__ import annotations
 
 import dataclasses
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,29 +150,43 @@ def _odd_numbers(n: int) -> np.ndarray:
     return np.random.default_rng(n).integers(0, 1 << 63, n, dtype=np.uint64) | np.uint64(1)
 
 
-def build_index(benchmark: DataFrame, min_words: int = 5, max_words: int = 2_000_000, **options) -> BenchmarkIndex:
+def build_index(benchmark: DataFrame, min_words: int = 5, max_bytes: int = 16_000_000, **options) -> list[Broadcast]:
     """Index the items of a benchmark; items of fewer than `min_words` words are too common to look for.
 
-    The index goes to every task, so a benchmark of more than `max_words`
-    words is refused: split it and search for each part.
+    An index goes to every task that uses it, so a large benchmark is indexed
+    in parts of at most `max_bytes` of text, or one item.  Only one part at a
+    time is held here.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > 8 * max_words:
-        raise ValueError(f"the benchmark has {size} bytes; split it into parts of at most {8 * max_words}")
-    rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").collect()
-    items = [(r["item_id"], word_hashes(r["text"])) for r in rows]
-    items = [(i, w) for i, w in items if len(w) >= min_words]
-    return BenchmarkIndex([i for i, _ in items], [w for _, w in items], **options)
-
-
-def find_items(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct().orderBy("item_id", "text")
+    share = benchmark.sparkSession.sparkContext.broadcast
+    parts, ids, items, size = [], [], [], 0
+    for row in rows.toLocalIterator():
+        words, length = word_hashes(row["text"]), len(row["text"].encode("utf-8", "surrogatepass"))
+        if len(words) < min_words:
+            continue
+        if items and size + length > max_bytes:
+            parts.append(share(BenchmarkIndex(ids, items, **options)))
+            ids, items, size = [], [], 0
+        ids.append(row["item_id"])
+        items.append(words)
+        size += length
+    if items or not parts:
+        parts.append(share(BenchmarkIndex(ids, items, **options)))
+    return parts
+
+
+def find_items(docs: DataFrame, index: list[Broadcast]) -> DataFrame:
     """Benchmark items in documents: doc_id, item_id, distance in words, first word, item_words.
 
     One row per document and item, at its closest place.  Documents without
-    text or without an item have no rows; other columns are ignored.
+    text or without an item have no rows; other columns are ignored.  All
+    documents are searched for each part of the index.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    usable = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return functools.reduce(DataFrame.union, [_find_part(usable, part) for part in index])
 
+
+def _find_part(usable: DataFrame, shared: Broadcast) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
@@ -181,7 +197,6 @@ def find_items(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "item_id", "distance", "first_word", "item_words"])
 
-    usable = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return usable.mapInArrow(run, "doc_id long, item_id long, distance long, first_word long, item_words long")
 
 
