@@ -1,10 +1,11 @@
 """Secrets in documents: pattern candidates, sifted by a random forest.
 
-A pattern finds every long run of key-like characters with a digit in it.
-Most of these are no secrets: checksums, identifiers, addresses, slugs.  A
-random forest tells them apart by length, changes between kinds of characters,
-how much of the value words from a dictionary cover, paths, and the words
-beside it.  Everything runs as built-in expressions inside Spark.
+A pattern finds every long run of key-like characters with a digit in it, keys
+of known formats, and whatever is assigned to a name like `password`.  Most of
+these are no secrets: checksums, identifiers, addresses, slugs, placeholders.
+A random forest tells them apart by length, changes between kinds of
+characters, how much of the value words from a dictionary cover, paths, known
+formats, and the words beside it.  Everything runs as built-in expressions inside Spark.
 """
 
 from __future__ import annotations
@@ -18,13 +19,33 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![\w+/.@-])(?=[\w+/.@-]{0,200}?\d)[\w+/.@-]{16,}={0,2}"
 MASK = "[secret]"
 # Words that announce a secret, and words that announce something harmless of the same shape.
 SECRET_WORDS = "token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential"
 HARMLESS_WORDS = "commit|sha\\d*|md5|hash|checksum|digest|uuid|guid|id|ref|build|version|example|sample|file|path|url|see|mail"
 # Frequent parts of identifiers and addresses, for the share of a value that is ordinary words.
 DICTIONARY = "example|index|page|file|data|image|user|test|http|www|com|org|html|name|list|item|mail|content|the|and|ing|tion|version|release|config|main|static|public|report|table"
+# Beginnings and shapes of keys that tell their kind by themselves.
+KNOWN_KEYS = (
+    r"(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)|gh[pousr]_\w{20,}|github_pat_\w{20,}|glpat-[\w-]{16,}|xox[abprs]-[\w-]{10,}"
+    r"|[rs]k_(?:live|test)_\w{16,}|sk-[\w-]{20,}|AIza[\w-]{35}|npm_\w{30,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]+"
+)
+# Values that stand where a secret would: types, placeholders, and expressions that fetch it.
+PLACEHOLDERS = (
+    r"(?i)^(true|false|yes|no|null|none|nil|undefined|required|optional|string|str|int|integer|bool|boolean|text|hidden|empty|invalid"
+    r"|the|a|an|is|not|your.*|my.*|enter.*|forgot.*|change.?me|example.*|password|passwd|secret|token|[x*.#_-]+)$"
+    r"|^[$%{\[(]|^[a-z_]\w*(\.[a-z_]+)*[(\[]|^[a-z_]+(\.[a-z_]+)+$"
+)
+_NAME = rf"(?i:{SECRET_WORDS})(?:[_-]\w{{1,20}}|s|\d)?"
+_ASSIGNED = r"""["'`]?[ \t]{0,2}(?:=>|:=|[:=])[ \t]{0,2}"""
+_END = r"""(?=[\s"'`<>&,;.)]|$)"""
+# The short look back comes first, as it rules out most places.
+_ANNOUNCED = rf"""(?<=[:=>][ \t]{{0,2}}["'`]?)(?<={_NAME}{_ASSIGNED}["'`]?)"""
+CANDIDATE = "|".join([
+    rf"""{_ANNOUNCED}(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)|(?<!["'`])[^\s"'`<>&=:][^\s"'`<>&]*(?<![,;.)]))""",
+    rf"(?<![A-Za-z0-9_-])(?:{KNOWN_KEYS})",
+    rf"(?<![\w+/.@-])(?=[\w+/.@-]{{0,200}}?\d)(?=[\w+/.@-]{{16}})(?![\w.-]{{0,60}}?{_NAME}{_ASSIGNED})[\w+/.@-]{{16,}}={{0,2}}",
+])
 _LEFT, _RIGHT = "\u0001", "\u0002"
 
 
@@ -63,30 +84,38 @@ def features(found: DataFrame) -> DataFrame:
         "f_dots": F.regexp_count(value, F.lit("[.@]")).cast("double"),
         "f_dashes": F.regexp_count(value, F.lit("[-_]")).cast("double"),
         "f_assigned": before.rlike(r"""[=:]\s*["'`]?$""").cast("double"),
-        "f_secret_word": before.rlike(rf"({SECRET_WORDS})\W*(is|=|:)?\W*$").cast("double"),
+        "f_secret_word": before.rlike(rf"{_NAME}\W*(is|=|:)?\W*$").cast("double"),
         "f_harmless_word": before.rlike(rf"\b({HARMLESS_WORDS})\W*$").cast("double"),
+        "f_known_key": value.rlike(f"^(?:{KNOWN_KEYS})").cast("double"),
+        "f_placeholder": value.rlike(PLACEHOLDERS).cast("double"),
         "f_quoted": F.col("after").rlike("^[\"'`]").cast("double"),
     })
 
 
 FEATURES = [
     "f_length", "f_changes", "f_digits", "f_hex", "f_words", "f_slashes", "f_dots", "f_dashes", "f_assigned",
-    "f_secret_word", "f_harmless_word", "f_quoted",
+    "f_secret_word", "f_harmless_word", "f_known_key", "f_placeholder", "f_quoted",
 ]
 
 
 def labelled_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     """Training findings made by rule: before, value, after and label (1 for a secret).
 
-    Keys of several formats stand after words that announce them; values of
-    the same shapes stand after harmless words, beside addresses, slugs,
-    paths and version strings.
+    Keys and passwords of any length stand after words that announce them, and
+    keys of known formats after any words.  Values shaped like other keys stand
+    after harmless words, beside addresses, slugs, paths and version strings;
+    some of these, and placeholders, stand after announcing words too.
     """
     digest = lambda salt: F.sha2(F.concat(F.col("id").cast("string"), F.lit(salt)), 256)
     pick = lambda salt, *options: F.element_at(F.array(*[o if isinstance(o, Column) else F.lit(o) for o in options]), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
     mixed = F.regexp_replace(F.base64(F.unhex(digest("m"))), "=+$", "")
-    key_shapes = [F.left(digest("a"), F.lit(40)), F.left(digest("b"), F.lit(32)), digest("c"), F.left(mixed, F.lit(40)), F.upper(F.left(digest("d"), F.lit(40))),
-                  F.concat(F.lit("AKIA"), F.upper(F.left(F.translate(mixed, "+/", "XY"), F.lit(16)))), F.concat(F.lit("sk_live_"), F.left(F.translate(mixed, "+/", "xy"), F.lit(24)))]
+    letters = F.translate(mixed, "+/", "xy")
+    key_shapes = [F.left(digest("a"), F.lit(40)), F.left(digest("b"), F.lit(32)), digest("c"), F.left(mixed, F.lit(40)), F.upper(F.left(digest("d"), F.lit(40)))]
+    known_keys = [F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16)))), F.concat(F.lit("sk_live_"), F.left(letters, F.lit(24))),
+                  F.concat(F.lit("ghp_"), F.left(letters, F.lit(36))), F.concat(F.lit("glpat-"), F.left(letters, F.lit(20)))]
+    only_letters = F.lower(F.regexp_replace(letters, "[0-9]", ""))
+    passwords = [F.left(only_letters, F.lit(7)), F.left(only_letters, F.lit(12)), F.left(letters, F.lit(9)), F.concat(F.left(only_letters, F.lit(6)), F.pmod("id", F.lit(97)).cast("string")),
+                 F.concat(F.left(letters, F.lit(6)), F.lit("!"), F.substring(letters, 8, 4)), F.concat_ws("-", F.left(only_letters, F.lit(5)), F.substring(only_letters, 8, 6)), F.pmod(F.xxhash64("id"), F.lit(999999)).cast("string")]
     word = pick("w", "index", "report", "release-notes", "user-guide", "image", "data", "main")
     number = F.pmod(F.xxhash64("id"), F.lit(9999)).cast("string")
     harmless = [
@@ -97,12 +126,19 @@ def labelled_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     ]
     secret = F.concat(pick("p", "the ", "set ", "\n", "and "), pick("k", "token", "secret", "password", "api_key", "ACCESS_KEY", "auth", "Bearer", "TOKEN"), pick("s", " = \"", "=", ": ", ": '", " "))
     plain = F.concat(pick("p", "the ", "see ", "\n", "and "), pick("h", "commit", "sha256", "checksum", "uuid", "file", "build", "digest", "of", "in"), pick("s", " ", ": ", "=", " \""))
-    kind = F.pmod("id", F.lit(4))
+    assigned = F.concat(pick("p", "the ", "DB_", "\n", "my_"), pick("k", "password", "passwd", "pwd", "secret", "PASSWORD", "api_key", "token"), pick("s", " = \"", "=", ": ", ": '", "_PROD="))
+    anywhere = pick("b", plain, secret, F.lit("\n"), F.lit("we use "), F.lit("("), F.lit("key_id="))
+    placeholders = ["string", "required", "None", "your-password", "os.environ[", "config.auth.value", "get_secret()", "${SECRET}", "********", "changeme"]
+    kinds = [  # what stands before, the value, and whether it is a secret
+        (secret, pick("v", *key_shapes, *known_keys), 1), (assigned, pick("v", *passwords), 1), (anywhere, pick("v", *known_keys), 1),
+        (plain, pick("v", *key_shapes), 0), (plain, pick("v", *harmless), 0), (secret, pick("v", *harmless[:4], *placeholders), 0),
+    ]
+    kind = (F.pmod("id", F.lit(len(kinds))) + 1).cast("int")
     return spark.range(rows).select(
-        F.when(kind < 2, secret).otherwise(plain).alias("before"),
-        F.when(kind < 3, pick("v", *key_shapes)).otherwise(pick("v", *harmless)).alias("value"),
+        F.element_at(F.array(*[k[0] for k in kinds]), kind).alias("before"),
+        F.element_at(F.array(*[k[1] for k in kinds]), kind).alias("value"),
         pick("e", "\" and", " the", "\n", "' ", ", so").alias("after"),
-        (kind < 2).cast("double").alias("label"),
+        F.element_at(F.array(*[F.lit(float(k[2])) for k in kinds]), kind).alias("label"),
     )
 
 
@@ -126,10 +162,18 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None = None, threshold:
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
-    """The documents with every confirmed secret replaced by a mark; documents without any stay as they are."""
+    """The documents with every confirmed secret replaced by a mark; documents without any stay as they are.
+
+    A short secret may be an ordinary word, so it is replaced only where it is announced.
+    """
     by_doc = secrets.groupBy(F.col("doc_id").alias("_secret_doc")).agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_secret_values"))
     joined = docs.join(by_doc, docs["doc_id"] == F.col("_secret_doc"), "left")
-    masked = F.aggregate("_secret_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
+
+    def mask(text: Column, value: Column) -> Column:
+        announced = F.concat(F.lit(_ANNOUNCED), F.regexp_replace(value, r"([^\w\s])", r"\\$1"), F.lit(_END))
+        return F.when(F.length(value) < 16, F.regexp_replace(text, announced, F.lit(MASK))).otherwise(F.replace(text, value, F.lit(MASK)))
+
+    masked = F.aggregate("_secret_values", F.col("text"), mask)
     return joined.withColumn("text", F.coalesce(masked, "text")).select(docs.columns)
 
 
