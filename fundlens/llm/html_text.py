@@ -28,8 +28,9 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 _LABEL = re.compile(r'\bdata-main="([01])"')
 _WORD = re.compile(r"[a-z]+")
 # Elements without text of their own, elements inside a line, and elements that end one of their own kind.
-_SKIPPED = set("script style noscript template svg iframe head title textarea select object canvas math".split())
+_SKIPPED = set("script style noscript template svg iframe title textarea select object canvas math".split())
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_NESTING = {"template", "svg", "select", "object", "canvas", "math"}  # the other skipped ones end at the first end tag
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SIBLINGS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "p": {"p"}}
 _CLOSED_BY_END = {"p", "li", "td", "th", "tr", "dt", "dd"}
@@ -56,10 +57,29 @@ class Node:
         return found
 
 
+def _ends(page: str, name: str) -> dict[int, int]:
+    """Where skipped elements of a name end, by the end of their start tag; those without an end tag are left out."""
+    opened, ends = [], {}
+    for tag in re.finditer(rf"<(/?){name}(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", page, re.I):
+        if not tag[1]:
+            if name in ("svg", "math") and tag[2].endswith("/"):
+                ends[tag.end()] = tag.end()
+            else:
+                opened.append(tag.end())
+        elif name in _NESTING:
+            if opened:
+                ends[opened.pop()] = tag.end()
+        else:
+            ends.update(dict.fromkeys(opened, tag.end()))
+            opened.clear()
+    return ends
+
+
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements in page order, each after its parent, and the lines of text with their nodes."""
     nodes, lines = [Node(-1, "page")], []
     stack, run, links, at = [0], [], 0, 0
+    ends: dict[str, dict[int, int]] = {}
 
     def finish_line() -> None:
         text = " ".join("".join(run).split())
@@ -84,15 +104,21 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if not name:
             continue
         if name in _SKIPPED:
-            if not tag[1]:
+            if tag[1]:
+                continue
+            if name in ("script", "style"):  # their contents are never text, even without an end
                 end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(page, at)
                 at = end.end() if end else len(page)
+            else:
+                if name not in ends:
+                    ends[name] = _ends(page, name)
+                at = ends[name].get(at, at)
         elif name == "br":
             run.append(" ")
         elif name == "a":
             links = 0 if tag[1] else 1
-        elif name in _INLINE or name in _VOID and name != "hr":
-            continue
+        elif name in _INLINE or name in _VOID and name != "hr" or name == "head":
+            continue  # what belongs in a head has no text, and anything else begins the body
         elif tag[1]:
             finish_line()
             for depth in range(len(stack) - 1, 0, -1):
