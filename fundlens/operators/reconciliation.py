@@ -31,22 +31,20 @@ REPORT_COLUMNS = [
 ]
 
 
-def resolve_bond_isins(holdings: DataFrame, bond_reference: DataFrame) -> DataFrame:
+def resolve_bond_isins(holdings: DataFrame, bond_reference: DataFrame, repeat_own: bool = True) -> DataFrame:
     """Government bond positions with an ISIN: their own, else each SEDOL lookup match.
 
     Adds ``resolved_isin`` and ``isin_source`` ('own', 'lookup' or 'none').  A
-    SEDOL mapped to several ISINs yields one row per mapping; short SEDOLs are
+    SEDOL mapped to several ISINs yields one row per mapping, also for a bond
+    with an ISIN of its own unless ``repeat_own`` is false; short SEDOLs are
     not padded and the symbol is never used as a fallback.
     """
     bonds = holdings.where(F.col("financial_type") == BOND_TYPE)
     lookup = bond_reference.select(
         match_key("sedol").alias("_ref_sedol"), F.col("isin").alias("_ref_isin")
     ).where(F.col("_ref_sedol").isNotNull())
-    joined = bonds.join(
-        lookup,
-        (match_key(bonds["sedol"]) == F.col("_ref_sedol")) & bonds["isin"].isNull(),
-        "left",
-    )
+    matches = match_key(bonds["sedol"]) == F.col("_ref_sedol")
+    joined = bonds.join(lookup, matches if repeat_own else matches & bonds["isin"].isNull(), "left")
     return joined.withColumn(
         "isin_source",
         F.when(F.col("isin").isNotNull(), F.lit("own"))

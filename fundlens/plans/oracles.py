@@ -234,27 +234,29 @@ PRICE_FEED_QUALITY_SQL = _feed_profile("bond_prices", "isin") + "\nUNION ALL\n"
     "equity_prices", "symbol"
 )
 
-_BONDS = """bonds AS (
-    SELECT fd.*, coalesce(fd.isin, br.isin) AS resolved_isin,
+# Bond and equity positions with the key that reference prices match on, a bond once per SEDOL lookup row.
+_POSITIONS = """positions AS (
+    SELECT fd.*, coalesce(fd.isin, br.isin) AS resolved_isin, fd.price AS fund_price,
+           if(fd.financial_type = 'Equities', 'Equity', 'Bond') AS asset_type,
            CASE WHEN fd.isin IS NOT NULL THEN 'own' WHEN br.sedol IS NOT NULL THEN 'lookup' ELSE 'none' END
-               AS isin_source
+               AS isin_source,
+           upper(trim(if(fd.financial_type = 'Equities', fd.symbol, coalesce(fd.isin, br.isin)))) AS k
     FROM financial_data fd
     LEFT JOIN bond_reference br
-           ON fd.isin IS NULL AND upper(trim(fd.sedol)) = upper(trim(br.sedol))
-    WHERE fd.financial_type = 'Government Bond'
+           ON fd.financial_type = 'Government Bond' AND upper(trim(fd.sedol)) = upper(trim(br.sedol))
+    WHERE fd.financial_type IN ('Government Bond', 'Equities')
 )"""
 
-_RECONCILED = _LATEST + ",\n" + _BONDS + """,
+_RECONCILED = _LATEST + ",\n" + _POSITIONS + """,
+latest AS (
+    SELECT 'Bond' AS asset_type, upper(trim(isin)) AS k, price, datetime FROM latest_bonds
+    UNION ALL SELECT 'Equity', upper(trim(symbol)), price, datetime FROM latest_equities
+),
 reconciled AS (
-    SELECT 'Bond' AS asset_type, b.symbol, b.security_name, b.sedol, b.resolved_isin AS isin,
-           p.datetime AS reference_price_date, p.price AS reference_price, b.price AS fund_price,
-           round(b.price - p.price, 4) AS price_difference, p.isin IS NOT NULL AS price_matched
-    FROM bonds b LEFT JOIN latest_bonds p ON upper(trim(b.resolved_isin)) = upper(trim(p.isin))
-    UNION ALL
-    SELECT 'Equity', e.symbol, e.security_name, e.sedol, e.isin,
-           p.datetime, p.price, e.price, round(e.price - p.price, 4), p.symbol IS NOT NULL
-    FROM financial_data e LEFT JOIN latest_equities p ON upper(trim(e.symbol)) = upper(trim(p.symbol))
-    WHERE e.financial_type = 'Equities'
+    SELECT asset_type, symbol, security_name, sedol, resolved_isin AS isin, l.datetime AS reference_price_date,
+           l.price AS reference_price, fund_price, round(fund_price - l.price, 4) AS price_difference,
+           l.k IS NOT NULL AS price_matched
+    FROM positions LEFT JOIN latest l USING (asset_type, k)
 )"""
 
 _REPORT_COLUMNS = ("asset_type, symbol, security_name, sedol, isin, reference_price_date, reference_price, "
@@ -262,8 +264,6 @@ _REPORT_COLUMNS = ("asset_type, symbol, security_name, sedol, isin, reference_pr
 
 RECONCILE_PRICES_SQL = "WITH " + _RECONCILED + f"\nSELECT {_REPORT_COLUMNS} FROM reconciled"
 
-ADHOC_SQL_REPORT_SQL = RECONCILE_PRICES_SQL
-
 PRICE_BREAKS_SQL = "WITH " + _RECONCILED + f"""
 SELECT {_REPORT_COLUMNS},
        CASE WHEN reference_price <> 0 THEN price_difference / reference_price END AS relative_difference
@@ -279,18 +279,13 @@ FROM reconciled WHERE reference_price IS NULL GROUP BY 1, 2"""
 
 APPROX_PRICE_DIFFERENCE_QUANTILES_SQL = None
 
-BOND_ISIN_RESOLUTION_SQL = "WITH " + _BONDS + """
-SELECT fund_name, month, symbol, sedol, resolved_isin AS isin, isin_source AS source FROM bonds"""
+BOND_ISIN_RESOLUTION_SQL = """SELECT fund_name, month, symbol, fd.sedol, coalesce(fd.isin, br.isin) AS isin,
+       CASE WHEN fd.isin IS NOT NULL THEN 'own' WHEN br.sedol IS NOT NULL THEN 'lookup' ELSE 'none' END AS source
+FROM financial_data fd
+LEFT JOIN bond_reference br ON fd.isin IS NULL AND upper(trim(fd.sedol)) = upper(trim(br.sedol))
+WHERE financial_type = 'Government Bond'"""
 
-_POSITIONS = _BONDS + """,
-positions AS (
-    SELECT fund_name, month, 'Bond' AS asset_type, symbol, sedol, resolved_isin AS isin, price AS fund_price,
-           upper(trim(resolved_isin)) AS k
-    FROM bonds WHERE month IS NOT NULL
-    UNION ALL
-    SELECT fund_name, month, 'Equity', symbol, sedol, isin, price, upper(trim(symbol))
-    FROM financial_data WHERE financial_type = 'Equities' AND month IS NOT NULL
-),
+_DATED_POSITIONS = _POSITIONS + """,
 keyed_prices AS (
     SELECT 'Bond' AS asset_type, upper(trim(isin)) AS k, price, datetime FROM bond_prices WHERE datetime IS NOT NULL
     UNION ALL
@@ -299,10 +294,10 @@ keyed_prices AS (
 dated_positions AS (
     SELECT *, CAST(date_trunc('month', CAST(CASE WHEN length(month) = 7 THEN month || '-01' ELSE month END AS DATE))
                    AS DATE) AS month_date
-    FROM positions
+    FROM positions WHERE month IS NOT NULL
 )"""
 
-RECONCILE_AS_OF_MONTH_END_SQL = "WITH " + _POSITIONS + """,
+RECONCILE_AS_OF_MONTH_END_SQL = "WITH " + _DATED_POSITIONS + """,
 monthly AS (
     SELECT asset_type, k, CAST(date_trunc('month', datetime AT TIME ZONE 'UTC') AS DATE) AS m,
            max_by({'d': datetime, 'p': price}, [epoch_us(datetime), coalesce(price, -1e308)]) AS last_row
@@ -315,13 +310,13 @@ in_force AS (
     FROM needed n JOIN monthly m ON m.asset_type = n.asset_type AND m.k = n.k AND m.m <= n.month_date
     GROUP BY 1, 2, 3
 )
-SELECT p.fund_name, p.month, p.asset_type, p.symbol, p.sedol, p.isin, p.fund_price,
+SELECT p.fund_name, p.month, p.asset_type, p.symbol, p.sedol, p.resolved_isin AS isin, p.fund_price,
        f.ref.d AS reference_price_date, f.ref.p AS reference_price, round(p.fund_price - f.ref.p, 4)
            AS price_difference
 FROM dated_positions p
 LEFT JOIN in_force f ON f.asset_type = p.asset_type AND f.k = p.k AND f.month_date = p.month_date"""
 
-PRICE_COVERAGE_BY_MONTH_SQL = "WITH " + _POSITIONS + """,
+PRICE_COVERAGE_BY_MONTH_SQL = "WITH " + _DATED_POSITIONS + """,
 priced AS (
     SELECT DISTINCT asset_type, k, CAST(date_trunc('month', datetime AT TIME ZONE 'UTC') AS DATE) AS m
     FROM keyed_prices WHERE price IS NOT NULL
@@ -530,9 +525,11 @@ SELECT 'Bond' AS asset_type, isin AS instrument, price, datetime FROM bond_price
 UNION ALL
 SELECT 'Equity', symbol, price, datetime FROM equity_prices, cutoff WHERE datetime <= cutoff"""
 
-LOOKUP_ISIN_BY_SEDOL_SQL = "WITH " + _BONDS + "\nSELECT symbol, sedol, isin, resolved_isin, isin_source FROM bonds"
+LOOKUP_ISIN_BY_SEDOL_SQL = "WITH " + _POSITIONS + """
+SELECT symbol, sedol, isin, resolved_isin, isin_source FROM positions WHERE asset_type = 'Bond'"""
 
-RESOLVE_ISIN_SQL = "WITH " + _BONDS + "\nSELECT symbol, sedol, resolved_isin AS isin FROM bonds"
+RESOLVE_ISIN_SQL = "WITH " + _POSITIONS + """
+SELECT symbol, sedol, resolved_isin AS isin FROM positions WHERE asset_type = 'Bond'"""
 
 LABEL_ASSET_TYPE_SQL = RECONCILE_PRICES_SQL
 
@@ -540,8 +537,6 @@ COMBINE_ASSET_CLASSES_SQL = RECONCILE_PRICES_SQL
 
 WRITE_CSV_REPORT_SQL = RECONCILE_PRICES_SQL
 
-SQL_REPORT_SQL = RECONCILE_PRICES_SQL
-
 MATCH_BOND_PRICES_SQL = "WITH " + _RECONCILED + f"\nSELECT {_REPORT_COLUMNS} FROM reconciled WHERE asset_type = 'Bond'"
 
 MATCH_EQUITY_PRICES_SQL = "WITH " + _RECONCILED + f"\nSELECT {_REPORT_COLUMNS} FROM reconciled WHERE asset_type = 'Equity'"

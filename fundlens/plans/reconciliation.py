@@ -53,7 +53,8 @@ def unpriced_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bond_isin_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every government bond position with its ISIN (own, looked up by SEDOL, or none) and its source."""
-    resolved = rec.resolve_bond_isins(tables.holdings(spark, data_dir), tables.bond_reference(spark, data_dir))
+    resolved = rec.resolve_bond_isins(tables.holdings(spark, data_dir), tables.bond_reference(spark, data_dir),
+                                      repeat_own=False)
     return resolved.select(
         "fund_name", "month", "symbol", "sedol", F.col("resolved_isin").alias("isin"),
         F.col("isin_source").alias("source"),

@@ -68,6 +68,16 @@ def test_sedol_lookup_is_normalised_and_fans_out(spark):
     assert sorted((r.isin, r.price_difference) for r in rows) == [("XS3", -1.0), ("XS4", 1.0)]
 
 
+def test_own_isin_repeats_for_each_lookup_row(spark):
+    bond = _bond("XS5", "B000005", "XS5", 99.0)
+    lookup = [("B000005", "XS5"), ("b000005", "XS6")]
+    rows = run(spark, [bond], bonds=[("XS5", 100.0, T(2021, 1, 1)), ("XS6", 50.0, T(2021, 1, 1))], ref=lookup)
+    assert [(r.isin, r.reference_price) for r in rows] == [("XS5", 100.0)] * 2
+    resolved = rec.resolve_bond_isins(_h(spark, [bond]), spark.createDataFrame(lookup, BOND_REFERENCE_SCHEMA),
+                                      repeat_own=False).collect()
+    assert [(r.resolved_isin, r.isin_source) for r in resolved] == [("XS5", "own")]
+
+
 def test_undated_price_is_not_a_candidate(spark):
     rows = run(spark, [_eq("ABC", 10.0)], equity=[("ABC", 9.0, None)])
     assert [r.reference_price for r in rows] == [None]
