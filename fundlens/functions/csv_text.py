@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.columns import col_of
 
-# A comma separates cells only outside double quotes: an even number of quote
-# characters must follow it.  Possessive quantifiers keep the check linear.
-CELL_SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A comma and the cell behind it.  A cell is quoted if it begins with a quote that is closed again;
+# possessive quantifiers keep the search linear.
+_NEXT_CELL = r'(?s),("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 # Column names a holdings report may carry, after normalisation.
 KNOWN_REPORT_COLUMNS = [
@@ -38,12 +38,9 @@ def csv_cells(line: str | Column) -> Column:
     An empty line has one empty cell, like a line holding only a separator-free
     empty field.
     """
-    raw = F.split(col_of(line), CELL_SEPARATOR, -1)
-    return F.transform(raw, unquote)
-
-
-def raw_cell_count(line: str | Column) -> Column:
-    return F.size(F.split(col_of(line), CELL_SEPARATOR, -1))
+    text = col_of(line)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_NEXT_CELL), F.lit(1)), unquote)
+    return F.when(F.contains(text, F.lit('"')), quoted).otherwise(F.split(text, ",", -1))
 
 
 def normalize_header_name(name: Column) -> Column:

@@ -2,12 +2,14 @@
 
 A report file arrives as lines (``report_lines``): one delivery of one file
 name, line 0 the header.  The fund and month come only from the file name.
-Loading works in two passes over the lines, with one shuffle of line data:
+Each line is split into cells once (``parse_lines``); a job writes the
+result, so that header, checks and rows share it and the delivered lines are
+read only once.  Then, with one shuffle of line data:
 
 1. a map-side-combined aggregate per delivery gives its header, its reject
    checks and its parsed file name -- one small row per delivery;
 2. lines are joined to that summary (broadcast while it is small, a
-   skew-aware sort-merge join beyond), split into cells, mapped by header
+   skew-aware sort-merge join beyond), mapped by header
    name and typed; within-file repeats are removed by an aggregate keyed on
    the delivery and all eleven columns, which spreads even one huge file
    over many tasks.
@@ -28,7 +30,6 @@ from fundlens.functions.csv_text import (
     csv_cells,
     normalize_header_name,
     null_if_missing,
-    raw_cell_count,
 )
 from fundlens.functions.file_names import with_file_name_parts
 from fundlens.operators.distinct import distinct_keeping_values
@@ -52,6 +53,11 @@ def _reject_reason(all_empty: Column, undecodable: Column, names: Column, max_ce
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Report lines with their ``cells``; lines that have them already stay as they are."""
+    return lines if "cells" in lines.columns else lines.withColumn("cells", csv_cells("line"))
+
+
 def delivery_summary(lines: DataFrame) -> DataFrame:
     """One row per delivery: header, parsed file name, reject reason and whether it is the latest.
 
@@ -59,19 +65,17 @@ def delivery_summary(lines: DataFrame) -> DataFrame:
     header_names, date_token, fund_name, month, reason (NULL when accepted),
     is_latest.
     """
+    lines = parse_lines(lines)
     headers = lines.where(F.col("line_no") == 0).select(
-        "delivery_id", "file_name", "arrived_at", F.col("line").alias("header_line")
+        "delivery_id", "file_name", "arrived_at", F.col("line").alias("header_line"), F.col("cells").alias("header_cells")
     )
     checks = lines.groupBy("delivery_id").agg(
         F.bool_and(F.col("line") == "").alias("_all_empty"),
         F.bool_or(F.contains(F.col("line"), F.lit(REPLACEMENT_CHARACTER))).alias("_undecodable"),
-        F.max(raw_cell_count("line")).alias("_max_cells"),
+        F.max(F.size("cells")).alias("_max_cells"),
     )
     per_delivery = headers.join(checks, "delivery_id")
-    header_cells = csv_cells(F.coalesce(F.col("header_line"), F.lit("")))
-    with_header = per_delivery.withColumn("header_cells", header_cells).withColumn(
-        "header_names", F.transform("header_cells", normalize_header_name)
-    )
+    with_header = per_delivery.withColumn("header_names", F.transform("header_cells", normalize_header_name))
     newest = Window.partitionBy("file_name")
     return with_file_name_parts(with_header).select(
         "delivery_id",
@@ -114,14 +118,13 @@ def typed_rows(lines: DataFrame, summary: DataFrame, latest_only: bool = True) -
     if latest_only:
         accepted = accepted.where("is_latest")
     accepted = accepted.select("delivery_id", "header_line", "header_names", "fund_name", "month")
-    data = lines.where(F.col("line_no") > 0).select("delivery_id", "file_name", "arrived_at", "line").join(
+    data = parse_lines(lines).where(F.col("line_no") > 0).select(*DELIVERY_KEYS, "line", "cells").join(
         accepted, "delivery_id"
     ).where((F.col("line") != "") & (F.col("line") != F.col("header_line")))
-    cells = data.withColumn("_cells", csv_cells("line"))
-    names = F.col("header_names")
-    text = [_cell(F.col("_cells"), names, c.upper()).alias(c) for c in TEXT_COLUMNS]
-    numbers = [decimal_number(_cell(F.col("_cells"), names, c.upper())).alias(c) for c in NUMBER_COLUMNS]
-    return cells.select(*DELIVERY_KEYS, *text, *numbers, "fund_name", "month")
+    cells, names = F.col("cells"), F.col("header_names")
+    text = [_cell(cells, names, c.upper()).alias(c) for c in TEXT_COLUMNS]
+    numbers = [decimal_number(_cell(cells, names, c.upper())).alias(c) for c in NUMBER_COLUMNS]
+    return data.select(*DELIVERY_KEYS, *text, *numbers, "fund_name", "month")
 
 
 def load_rows(lines: DataFrame, summary: DataFrame | None = None, latest_only: bool = True) -> DataFrame:
@@ -145,7 +148,7 @@ def ingest_rejected_files(summary: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, summary: DataFrame) -> DataFrame:
     """All lines of rejected latest deliveries, tagged with the reason, for quarantine."""
     rejected = ingest_rejected_files(summary).select("delivery_id", "reason")
-    return lines.join(rejected, "delivery_id")
+    return lines.drop("cells").join(rejected, "delivery_id")
 
 
 def ingest_rows_per_file(lines: DataFrame) -> DataFrame:

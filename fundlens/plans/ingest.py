@@ -18,10 +18,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.report_lines(spark, data_dir)
 
 
-def _summary(lines: DataFrame) -> DataFrame:
-    # One small row per delivery, used by several stages of a job.  It is written for each
-    # run, so a later run in the same session sees the files that have landed since.
-    return written(ing.delivery_summary(lines), "deliveries")
+def _parsed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines split into cells and a small row per delivery, both used by several stages of a job.
+
+    They are written for each run, so a later run in the same session sees the files that have landed since.
+    """
+    parsed = written(ing.parse_lines(lines), "parsed-lines")
+    return parsed, written(ing.delivery_summary(parsed), "deliveries")
 
 
 def load_reports(spark: SparkSession, lines: DataFrame, table: HoldingsTable, quarantine_path: str,
@@ -31,7 +34,7 @@ def load_reports(spark: SparkSession, lines: DataFrame, table: HoldingsTable, qu
     Returns the loaded rows with their delivery columns.  The rows-per-file
     report is written when a path is given.
     """
-    summary = _summary(lines)
+    lines, summary = _parsed(lines)
     rows = ing.load_rows(lines, summary).persist()
     table.append(rows)
     quarantine(ing.rejected_lines(lines, summary), quarantine_path)
@@ -126,8 +129,7 @@ def upsert_fund_reports(spark: SparkSession, data_dir: str, table_path: str | No
     rewritten, in one commit, and rejected files stay out of the table.
     """
     table = _working_table(spark, data_dir, table_path)
-    lines = _lines(spark, data_dir)
-    summary = _summary(lines)
+    lines, summary = _parsed(_lines(spark, data_dir))
     table.replace_fund_months(ing.load_rows(lines, summary))
     quarantine(ing.rejected_lines(lines, summary), quarantine_path or fresh_dir(spark, "quarantine"))
     return table.read()
@@ -148,8 +150,7 @@ def reconcile_new_reports(spark: SparkSession, data_dir: str, output_path: str |
 
     Rejected files are quarantined; the reconciliation is written as a CSV report.
     """
-    lines = _lines(spark, data_dir)
-    summary = _summary(lines)
+    lines, summary = _parsed(_lines(spark, data_dir))
     quarantine(ing.rejected_lines(lines, summary), quarantine_path or fresh_dir(spark, "quarantine"))
     report = reconcile_loaded_rows(ing.load_rows(lines, summary), tables.ReferenceData.load(spark, data_dir))
     path = output_path or fresh_dir(spark, "new-reports-reconciliation")

@@ -26,6 +26,8 @@ def _lines(spark, folder, content: bytes):
     (b'a,"x ""q""\r\ny"\r\n3,4\r\n', ['a,"x ""q""\r\ny"', "3,4"]),
     (b'a,5" pipe\n3,4" pipe\n', ['a,5" pipe', '3,4" pipe']),
     (b'a,"never closed\n3,4\n', ['a,"never closed', "3,4"]),
+    (b'a,"x\n\n,""\n",2\n"y\nz"\n3,4', ['a,"x\n\n,""\n",2', '"y\nz"', "3,4"]),
+    (b'a,\xff\n1,2\n', ["a,\ufffd", "1,2"]),
 ])
 def test_lines_of_a_file(spark, tmp_path, content, lines):
     assert _lines(spark, tmp_path, content) == lines
@@ -36,6 +38,28 @@ def test_many_lines_and_quoted_cells(spark, tmp_path):
     assert _lines(spark, tmp_path, "\n".join(lines).encode()) == lines
 
 
+@pytest.mark.parametrize("name", ["plain", "line\nbreak"])
+def test_large_file_is_read_in_blocks(spark, tmp_path, name):
+    lines = [f'{i},"{name}",{i % 7}' for i in range(60_000)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert _lines(spark, tmp_path, "\r\n".join(lines).encode()) == lines
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_files_keep_their_own_lines_and_names(spark, tmp_path):
+    files = {"Ash +1.31-07-2023.csv": "a,b\n1,2\n", "Birch 100%.csv": "c\n", "Empty.csv": "", "other.txt": "no report"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    rows = read_report_files(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()
+    assert [(r.file_name, r.line_no, r.line) for r in rows] == [
+        ("Ash +1.31-07-2023.csv", 0, "a,b"), ("Ash +1.31-07-2023.csv", 1, "1,2"), ("Birch 100%.csv", 0, "c"), ("Empty.csv", 0, "")]
+    assert len({r.delivery_id for r in rows}) == 3 and len({r.line_id for r in rows}) == 4
+    assert all(r.arrived_at.timestamp() == pytest.approx((tmp_path / r.file_name).stat().st_mtime, abs=0.01) for r in rows if r.line)
+
+
 def test_spreadsheet_export_loads(spark, tmp_path):
     text = f'\ufeff{HEADER}\r\nEquities,AAA,"Two\r\nlines",1.5,3\r\nEquities,BBB,Plain,1.5d,NaN\r\n'
     (tmp_path / "Ash.31-07-2023.csv").write_bytes(text.encode())
