@@ -108,23 +108,24 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
-def typed_rows(lines: DataFrame, summary: DataFrame, latest_only: bool = True) -> DataFrame:
+def typed_rows(lines: DataFrame, summary: DataFrame, latest_only: bool = True,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Data lines of accepted deliveries as typed holdings rows, repeats not yet removed.
 
-    Keeps delivery_id, file_name and arrived_at beside the eleven holdings
-    columns.  Lines equal to the header line and empty lines are not data.
+    Keeps delivery_id, file_name and arrived_at, and the line's columns named
+    in ``keep``, beside the eleven holdings columns.  Lines equal to the header line and empty lines are not data.
     """
     accepted = summary.where(F.col("reason").isNull())
     if latest_only:
         accepted = accepted.where("is_latest")
     accepted = accepted.select("delivery_id", "header_line", "header_names", "fund_name", "month")
-    data = parse_lines(lines).where(F.col("line_no") > 0).select(*DELIVERY_KEYS, "line", "cells").join(
+    data = parse_lines(lines).where(F.col("line_no") > 0).select(*DELIVERY_KEYS, *keep, "line", "cells").join(
         accepted, "delivery_id"
     ).where((F.col("line") != "") & (F.col("line") != F.col("header_line")))
     cells, names = F.col("cells"), F.col("header_names")
     text = [_cell(cells, names, c.upper()).alias(c) for c in TEXT_COLUMNS]
     numbers = [decimal_number(_cell(cells, names, c.upper())).alias(c) for c in NUMBER_COLUMNS]
-    return data.select(*DELIVERY_KEYS, *text, *numbers, "fund_name", "month")
+    return data.select(*DELIVERY_KEYS, *keep, *text, *numbers, "fund_name", "month")
 
 
 def load_rows(lines: DataFrame, summary: DataFrame | None = None, latest_only: bool = True) -> DataFrame:
@@ -138,6 +139,21 @@ def ingest_fund_reports(lines: DataFrame) -> DataFrame:
     return load_rows(lines).select(*HOLDINGS_COLUMNS)
 
 
+def holdings_by_file_lineage(lines: DataFrame, summary: DataFrame) -> DataFrame:
+    """Holdings rows of every accepted delivery, superseded ones included, with the line each came from.
+
+    Rows repeated within a delivery are kept once, under their first line.
+    """
+    rows = typed_rows(lines, summary, latest_only=False, keep=("line_no",))
+    # Grouped under copies, since a grouped -0.0 would come out as 0.0; the values come from the first line.
+    first = F.min_by(F.struct(*NUMBER_COLUMNS), "line_no").alias("_numbers")
+    kept = rows.groupBy(*DELIVERY_KEYS, *[c for c in HOLDINGS_COLUMNS if c not in NUMBER_COLUMNS],
+                        *[F.col(c).alias(f"_by_{c}") for c in NUMBER_COLUMNS]).agg(F.min("line_no").alias("line_no"), first)
+    numbers = [F.col(f"_numbers.{c}").alias(c) if c in NUMBER_COLUMNS else F.col(c) for c in HOLDINGS_COLUMNS]
+    return kept.join(summary.select("delivery_id", "is_latest"), "delivery_id").select(
+        *DELIVERY_KEYS, "line_no", "is_latest", *numbers)
+
+
 def ingest_rejected_files(summary: DataFrame) -> DataFrame:
     """Latest deliveries that load nothing, with the first reason that applies."""
     return summary.where(F.col("is_latest") & F.col("reason").isNotNull()).select(

@@ -61,6 +61,11 @@ def ingest_fund_reports(spark: SparkSession, data_dir: str, table_path: str | No
     return table.read() if fresh else rows.select(*HOLDINGS_COLUMNS)
 
 
+def holdings_by_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holdings row with the delivery and line it came from, superseded deliveries included."""
+    return ing.holdings_by_file_lineage(*_parsed(_lines(spark, data_dir)))
+
+
 def ingest_rejected_files(spark, data_dir):
     """Latest deliveries that load nothing, with the first reason that applies."""
     return ing.ingest_rejected_files(ing.delivery_summary(_lines(spark, data_dir)))

@@ -53,6 +53,9 @@ ranked AS (
 SELECT fund_name, month, fund_mv_end, realized_p_l, fund_mv_start, rate_of_return
 FROM ranked WHERE rn = 1 ORDER BY month"""
 
+BEST_FUNDS_FROM_SQL_SQL = BEST_PERFORMING_FUNDS_SQL.replace(
+    "WITH dated AS", "WITH financial_data AS (SELECT * FROM main.financial_data WHERE financial_type = 'Equities'),\ndated AS")
+
 FUND_RETURN_RANKING_SQL = "WITH " + _RETURNS + """,
 ranked AS (
     SELECT month, fund_name, rate_of_return,

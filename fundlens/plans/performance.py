@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from fundlens.operators import performance as perf
+from fundlens.plans.reconciliation import adhoc_sql_report
 from fundlens.session import fresh_dir
 from fundlens.sources import tables
 from fundlens.sources.sinks import read_csv_report, write_csv_report
 
+EQUITY_HOLDINGS_SQL = os.path.join(os.path.dirname(__file__), "reports", "equity_holdings.sql")
+
 BEST_FUNDS_SCHEMA = StructType([
     StructField("fund_name", StringType()),
     StructField("month", DateType()),
@@ -39,6 +45,22 @@ def best_performing_funds(spark: SparkSession, data_dir: str, output_path: str |
     return best_funds_report(spark, tables.holdings(spark, data_dir), output_path)
 
 
+def best_funds_from_sql(spark: SparkSession, data_dir: str, sql_path: str = EQUITY_HOLDINGS_SQL,
+                        output_path: str | None = None) -> DataFrame:
+    """Best fund of every month over the holdings that a SQL file selects, by default equities alone.
+
+    The file holds one SELECT (Spark dialect) over the holdings and reference
+    tables that returns fund_name, month, market_value and realised_p_l, named
+    in any case; other columns are ignored.  A missing file raises
+    FileNotFoundError, and a missing column an analysis error.
+    """
+    selected = adhoc_sql_report(spark, data_dir, sql_path)
+    holdings = selected.select(
+        F.col("fund_name").cast("string").alias("fund_name"), F.col("month").cast("string").alias("month"),
+        F.col("market_value").cast("double").alias("market_value"), F.col("realised_p_l").cast("double").alias("realised_p_l"))
+    return best_funds_report(spark, holdings, output_path)
+
+
 def fund_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market value and realised P/L per fund and month, cash and repeats included."""
     return perf.fund_month_totals(tables.holdings(spark, data_dir))
