@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,15 @@ def sized_for_join(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= _BROADCAST_ROWS else narrow
 
 
+def send_small_batches(spark: SparkSession, rows: int = 500) -> None:
+    """From now on, let the session send at most `rows` rows at once to Python.
+
+    Whole texts are large rows: with Spark's usual 10,000 of them at once, most
+    of a worker's memory would be batches on their way in and out.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def block_pairs(rows: DataFrame, group: list[str], id_column: str, blocks: str) -> DataFrame:
     """Deal the rows of each group to pairs of blocks, so that any two rows meet in one pair.
 

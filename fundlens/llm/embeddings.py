@@ -135,10 +135,11 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, subspaces: int = 8,
     `cosine`; equal vectors are compared once and counted as often as they
     occur.  Null, empty and zero vectors and those with null or non-finite
     values link with nothing, nor do vectors of different lengths.  vec_id is
-    taken to be unique; rows without one are left out.
+    taken to be unique; rows without one link with nothing and are kept.
     """
     spark = vectors.sparkSession
-    rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), "embedding")
+    every_row = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    rows = every_row.where("vec_id is not null")
     usable = rows.where(_usable(F.col("embedding")))
     distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     table = written(_slab_table(distinct, cosine, subspaces), "vector-slabs")
@@ -161,7 +162,8 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, subspaces: int = 8,
             F.coalesce(F.col("links") + F.col("copies") - 1, F.col("copies") - 1, F.lit(0)).alias("n_links"),
             F.coalesce("component", "id", "vec_id").alias("component_id"),
         )
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .unionByName(every_row.where("vec_id is null").select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id")))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
 
 

@@ -65,7 +65,7 @@ def set_table(docs: DataFrame, width: int = 5) -> DataFrame:
                     ["doc_id", "n_shingles", "set_id", "hashes"],
                 )
 
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(run, "doc_id long, n_shingles long, set_id long, hashes binary")
 
 
@@ -201,12 +201,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5, bl
 
     Texts link when 100 * |common shingles| >= percent * |all shingles| of the
     two.  Null texts and texts without words have no shingles and link with
-    nothing.  Rows without a doc_id are left out; repeated ones keep their
-    rows; other columns are ignored.
+    nothing, nor do rows without a doc_id, whose component_id is null.  Rows
+    with one doc_id are one document of several texts; other columns are ignored.
     """
     similarity = Similarity(percent)
     table = written(set_table(docs, width), "shingle-sets")
-    sets = table.where("set_id is not null")
+    sets = table.where("set_id is not null and doc_id is not null")
     prefixes = written(_prefixes(sets, similarity), "prefixes")
     families = _families(prefixes, similarity).select(F.col("id").alias("group_id"), F.col("component").alias("family"))
     members = prefixes.select("set_id", "group_id").join(families, "group_id")
@@ -226,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5, bl
     labels = holders.withColumnRenamed("doc_id", "first_id").join(components, "first_id", "left")
     labels = labels.select("set_id", F.coalesce("component", "first_id").alias("component_id"))
     return table.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
 

@@ -161,13 +161,15 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None = None, threshold:
     return scored.where(F.col("score") >= threshold).select("doc_id", "number", "value", "score")
 
 
-def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
+def mask_secrets(docs: DataFrame, secrets: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents with every confirmed secret replaced by a mark; documents without any stay as they are.
 
+    `secrets` has the column `value` and, as doc_id, what the column `key` of the documents holds.
+
     A short secret may be an ordinary word, so it is replaced only where it is announced.
     """
     by_doc = secrets.groupBy(F.col("doc_id").alias("_secret_doc")).agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_secret_values"))
-    joined = docs.join(by_doc, docs["doc_id"] == F.col("_secret_doc"), "left")
+    joined = docs.join(by_doc, docs[key] == F.col("_secret_doc"), "left")
 
     def mask(text: Column, value: Column) -> Column:
         announced = F.concat(F.lit(_ANNOUNCED), F.regexp_replace(value, r"([^\w\s])", r"\\$1"), F.lit(_END))

@@ -71,7 +71,7 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        """Probability of the toxic class for whole texts; texts without words get that of an average word-free text."""
+        """Probability of the toxic class for whole texts; 0 for texts without words."""
         numbers = WordNumbers()
         found = [np.fromiter(map(numbers.__getitem__, (t or "").lower().split()), np.int64) for t in texts]
         lengths = np.array([len(x) for x in found], np.int64)
@@ -80,7 +80,7 @@ class ToxicityModel:
             buckets, counts = subwords(list(numbers))
             of_word = _means(self.weights[buckets], counts)
             logits[lengths > 0] += _means(of_word[np.concatenate(found)], lengths[lengths > 0])
-        return 1 / (1 + np.exp(-np.clip(logits, -60, 60)))
+        return np.where(lengths > 0, 1 / (1 + np.exp(-np.clip(logits, -60, 60))), 0.0)
 
 
 def _telling_grams(texts: list[str], target: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,12 +117,12 @@ def train(texts: list[str | None], toxic: list[int], dimensions: int = 8, epochs
 
     Only the `grams` most telling n-grams get a vector; the others stay at
     zero.  Without both classes among the texts the model gives every text the
-    share of toxic ones.
+    share of toxic ones, and without any texts a low score.
     """
     used = [(t, y) for t, y in zip(texts, toxic) if t and t.strip()]
     target = np.array([y for _, y in used], np.float32)
     if not len(used) or target.min() == target.max():
-        share = (sum(toxic) + 0.5) / (len(toxic) + 1)
+        share = (sum(toxic) + 0.1) / (len(toxic) + 1)
         return ToxicityModel(np.zeros(_BUCKETS, np.float32), float(np.log(share / (1 - share))))
     chosen, table = _telling_grams([t for t, _ in used], target, grams)
     scale = 1 / (table.std(0) + 1e-6)
@@ -177,7 +177,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000) -> Toxicity
 
 
 def score_column(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
-    """The score of each row's whole text, from 0 to 1; null and empty texts are texts without words."""
+    """The score of each row's whole text, from 0 to 1; null and empty texts score 0."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
