@@ -130,8 +130,8 @@ def upsert_fund_reports(spark: SparkSession, data_dir: str, table_path: str | No
     """Merge newly delivered reports into the holdings table.
 
     Every fund-month present in the new reports replaces all its old rows;
-    other fund-months are added.  Only the touched month partitions are
-    rewritten, in one commit, and rejected files stay out of the table.
+    other fund-months are added, all in one commit.  Rejected files stay out of
+    the table.
     """
     table = _working_table(spark, data_dir, table_path)
     lines, summary = _parsed(_lines(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.schemas import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA
+from fundlens.session import written
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -54,13 +55,13 @@ def _by_month(rows: DataFrame) -> DataFrame:
 
 
 class HoldingsTable:
-    """The holdings table: Parquet files partitioned by month at one location.
+    """The holdings table: versions of Parquet files partitioned by month, of which the newest counts.
 
-    Month partitions let readers skip months and let restated fund-months be
-    replaced by rewriting only the months they fall in.  Changed months are
-    first written whole to ``_merges`` inside the table's folder, which readers
-    do not see; if the job ends while they are put in place, the next writer
-    puts them in place again.  One writer at a time may change a table.
+    A merge or rewrite writes a whole new version beside the current one.  The
+    version counts from the moment Spark marks its rows as complete, so readers
+    see the old table or the new one, and a job that ends early leaves the table
+    as it was.  Earlier versions stay for queries that still read them.  Month
+    partitions let readers skip months.  One writer at a time may change a table.
     """
 
     def __init__(self, spark: SparkSession, path: str, table_name: str | None = None):
@@ -68,122 +69,81 @@ class HoldingsTable:
         self.path = path.rstrip("/")
         self.table_name = table_name
 
-    def _sync_catalog(self) -> None:
-        """Let a catalog table over this location see partitions written since it was created."""
-        if self.table_name:
-            self.spark.sql(f"ALTER TABLE {self.table_name} RECOVER PARTITIONS")
-            self.spark.sql(f"REFRESH TABLE {self.table_name}")
-
     @classmethod
     def create_if_absent(cls, spark: SparkSession, path: str, table_name: str | None = None) -> "HoldingsTable":
         """Create an empty table at ``path`` unless one is there already.
 
-        With ``table_name`` the location is also registered in the session
-        catalog (``CREATE TABLE IF NOT EXISTS ... USING parquet PARTITIONED BY
-        (month)``), so SQL can query it by name.
+        With ``table_name`` the current version is also registered in the
+        session catalog, so SQL can query it by name.
         """
-        empty = spark.createDataFrame([], HOLDINGS_SCHEMA)
-        empty.write.mode("ignore").partitionBy("month").parquet(path)
+        table = cls(spark, path)
+        if not table._complete_versions():
+            table._publish(spark.createDataFrame([], HOLDINGS_SCHEMA))
         if table_name:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in HOLDINGS_SCHEMA.fields)
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table_name} ({columns}) USING parquet "
-                f"PARTITIONED BY (month) LOCATION '{path}'"
-            )
-        table = cls(spark, path, table_name)
-        table.finish_merges()
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({columns}) USING parquet LOCATION '{table.location}'")
+        table.table_name = table_name
         return table
 
+    def _complete_versions(self) -> list[str]:
+        """Folders of the versions whose rows are complete, oldest first."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version-*/rows/_SUCCESS")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return sorted(marker.getPath().getParent().getParent().toString() for marker in found)
+
+    @property
+    def location(self) -> str:
+        """The folder with the current version's month partitions."""
+        return f"{self._complete_versions()[-1]}/rows"
+
+    def _publish(self, rows: DataFrame, deliveries: DataFrame | None = None) -> None:
+        """Make ``rows`` the table's contents; ``deliveries`` lists those merged so far."""
+        versions = self._complete_versions()
+        number = int(versions[-1].rsplit("version-", 1)[1].split("-")[0]) + 1 if versions else 0
+        folder = f"{self.path}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+        if deliveries is not None:
+            deliveries.write.parquet(f"{folder}/deliveries")
+        _by_month(rows).write.partitionBy("month").parquet(f"{folder}/rows")
+        if self.table_name:
+            self.spark.sql(f"ALTER TABLE {self.table_name} SET LOCATION '{folder}/rows'")
+
+    def _merged_deliveries(self) -> DataFrame:
+        """Ids of the deliveries merged into the current version."""
+        schema = "delivery_id long"
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._complete_versions()[-1]}/deliveries")
+        if folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.read.schema(schema).parquet(folder.toString())
+        return self.spark.createDataFrame([], schema)
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(HOLDINGS_SCHEMA).parquet(self.path).select(*HOLDINGS_COLUMNS)
+        return self.spark.read.schema(HOLDINGS_SCHEMA).parquet(self.location).select(*HOLDINGS_COLUMNS)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, matching columns by name; repeats are kept."""
-        self.finish_merges()
-        _by_month(rows).write.mode("append").partitionBy("month").parquet(self.path)
-        self._sync_catalog()
-
-    def _file(self, path: str):
-        """A path with its file system."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _mark(self, merge: str, mark: str) -> None:
-        path, files = self._file(f"{merge}/{mark}")
-        files.create(path, True).close()
-
-    def _marked(self, mark: str) -> set[str]:
-        """Folders of the merges that carry a mark."""
-        pattern, files = self._file(f"{self.path}/_merges/*/{mark}")
-        return {found.getPath().getParent().toString() for found in files.globStatus(pattern) or []}
-
-    def finish_merges(self) -> None:
-        """Put the months of a merge in place that was committed but cut short."""
-        for merge in self._marked("committed") - self._marked("applied"):
-            self._apply(merge)
-
-    def _apply(self, merge: str) -> None:
-        (
-            self.spark.read.schema(HOLDINGS_SCHEMA).parquet(f"{merge}/rows")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(self.path)
-        )
-        self._mark(merge, "applied")
-        self._sync_catalog()
-
-    def _replace_months(self, rows: DataFrame, deliveries: DataFrame | None = None) -> None:
-        """Replace exactly the months present in ``rows``, which may be computed from the table itself.
-
-        The merge counts from the moment its mark is written, together with
-        the deliveries it holds.
-        """
-        merge = f"{self.path}/_merges/{uuid.uuid4().hex}"
-        _by_month(rows).write.parquet(f"{merge}/rows")
-        if deliveries is not None:
-            deliveries.write.parquet(f"{merge}/deliveries")
-            self._mark(merge, "lists-deliveries")
-        self._mark(merge, "committed")
-        self._apply(merge)
-        staged, files = self._file(f"{merge}/rows")
-        files.delete(staged, True)
-
-    def _without_merged(self, rows: DataFrame) -> DataFrame:
-        """Leave out rows without a month whose delivery an earlier merge has added."""
-        merges = self._marked("committed") & self._marked("lists-deliveries")
-        if not merges:
-            return rows
-        merged = self.spark.read.schema("delivery_id long").parquet(*[f"{m}/deliveries" for m in sorted(merges)])
-        merged = merged.distinct().withColumn("_merged", F.lit(True))
-        return rows.join(merged, "delivery_id", "left").where("month is not null or _merged is null").drop("_merged")
+        _by_month(rows).write.mode("append").partitionBy("month").parquet(self.location)
+        if self.table_name:
+            self.spark.sql(f"REFRESH TABLE {self.table_name}")
 
     def replace_fund_months(self, new_rows: DataFrame) -> None:
         """Merge new reports: every fund-month they contain replaces its old rows.
 
         A NULL month never matches, so such old rows stay and such new rows
         are added.  If the rows carry a ``delivery_id``, those without a month
-        are added once however often their delivery is merged.  Only the
-        months in ``new_rows`` are read and rewritten.
+        are added once however often their delivery is merged.
         """
-        self.finish_merges()
-        known = "delivery_id" in new_rows.columns
-        new = (self._without_merged(new_rows) if known else new_rows).persist()
-        months = [row["month"] for row in new.select("month").distinct().collect()]  # bounded by the calendar
-        if months:
-            touched = F.col("month").isin([m for m in months if m is not None])
-            old = self.read().where(touched | F.col("month").isNull() if None in months else touched)
-            new_fund_months = new.where(F.col("month").isNotNull()).select("fund_name", "month").distinct()
-            kept = old.join(new_fund_months, ["fund_name", "month"], "left_anti").select(*HOLDINGS_COLUMNS)
-            self._replace_months(kept.unionByName(new.select(*HOLDINGS_COLUMNS)),
-                                 new.select("delivery_id").distinct() if known else None)
-        new.unpersist()
+        merged = self._merged_deliveries()
+        new = new_rows
+        if "delivery_id" in new_rows.columns:
+            new = written(new_rows, "new-holdings")
+            known = merged.distinct().withColumn("_merged", F.lit(True))
+            deliveries = merged.union(new.select("delivery_id")).distinct()
+            new = new.join(known, "delivery_id", "left").where("month is not null or _merged is null")
+        else:
+            deliveries = merged
+        replaced = new.where(F.col("month").isNotNull()).select("fund_name", "month").distinct()
+        kept = self.read().join(replaced, ["fund_name", "month"], "left_anti").select(*HOLDINGS_COLUMNS)
+        self._publish(kept.unionByName(new.select(*HOLDINGS_COLUMNS)), deliveries)
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Replace the table's contents with ``rows``, derived from every partition.
-
-        Each month partition in ``rows`` replaces the stored one; ``rows`` must
-        therefore cover every month the table holds, as a de-duplication does.
-        """
-        self.finish_merges()
-        self._replace_months(rows)
+        """Replace the table's contents with ``rows``, which may be computed from the table itself."""
+        self._publish(rows, self._merged_deliveries())

@@ -18,8 +18,9 @@ def test_create_is_idempotent_and_registers_a_catalog_table(spark, scratch):
     table.append(spark.createDataFrame([_row("A", "2023-01", "X", 1.0)], HOLDINGS_SCHEMA))
     HoldingsTable.create_if_absent(spark, path, "holdings_created_here")
     assert table.read().count() == 1
-    spark.sql("REFRESH TABLE holdings_created_here")
     assert spark.table("holdings_created_here").count() == 1
+    table.replace_fund_months(spark.createDataFrame([_row("A", "2023-01", "Y", 2.0), _row("A", "2023-02", "Y", 2.0)], HOLDINGS_SCHEMA))
+    assert bag(spark.table("holdings_created_here").collect()) == bag(table.read().collect()) and table.read().count() == 2
 
 
 def test_append_matches_columns_by_name_and_keeps_repeats(spark, scratch):
@@ -31,7 +32,7 @@ def test_append_matches_columns_by_name_and_keeps_repeats(spark, scratch):
     assert bag(table.read().collect()) == bag(rows.collect() * 2)
 
 
-def test_replace_fund_months_touches_only_their_months(spark, scratch):
+def test_replace_fund_months_keeps_the_others(spark, scratch):
     table = HoldingsTable.create_if_absent(spark, f"{scratch}/h")
     old = [_row("A", "2023-01", "X", 1.0), _row("A", "2023-01", "Y", 2.0), _row("B", "2023-01", "X", 3.0),
            _row("A", "2023-02", "X", 4.0), _row("A", None, "X", 5.0)]
@@ -56,22 +57,27 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, scratch):
     assert bag(table.read().collect()) == bag(old[1:] + new + new[1:])
 
 
-def test_a_merge_cut_short_is_finished_by_the_next_writer(spark, scratch, monkeypatch):
+def test_readers_see_the_old_table_or_the_new_one(spark, scratch):
     table = HoldingsTable.create_if_absent(spark, f"{scratch}/h")
     old = [_row("A", "2023-01", "X", 1.0), _row("B", "2023-01", "X", 3.0), _row("B", "2023-02", "X", 4.0)]
     table.append(spark.createDataFrame(old, HOLDINGS_SCHEMA))
-    new = spark.createDataFrame([_row("A", "2023-01", "Z", 9.0)], HOLDINGS_SCHEMA)
+    reader = table.read()
+    new = [_row("A", "2023-01", "Z", 9.0)]
+    table.replace_fund_months(spark.createDataFrame(new, HOLDINGS_SCHEMA))
+    assert bag(reader.collect()) == bag(old) and bag(table.read().collect()) == bag(old[1:] + new)
 
-    def lost(self, merge):
-        raise RuntimeError("the job ended before the months were put in place")
 
-    with monkeypatch.context() as patched:
-        patched.setattr(HoldingsTable, "_apply", lost)
-        with pytest.raises(RuntimeError):
-            table.replace_fund_months(new)
-    assert bag(table.read().collect()) == bag(old)
+def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, scratch):
     table = HoldingsTable.create_if_absent(spark, f"{scratch}/h")
-    assert bag(table.read().collect()) == bag(old[1:] + new.collect())
+    old = [_row("A", "2023-01", "X", 1.0), _row("B", "2023-02", "X", 4.0)]
+    table.append(spark.createDataFrame(old, HOLDINGS_SCHEMA))
+    new = spark.createDataFrame([_row("A", "2023-01", "Z", 9.0), _row("C", "2023-03", "Z", 9.0)], HOLDINGS_SCHEMA)
+    failing = new.withColumn("price", F.when(F.col("fund_name") == "C", F.raise_error(F.lit("lost")).cast("double")).otherwise(F.col("price")))
+    with pytest.raises(Exception, match="lost"):
+        table.replace_fund_months(failing)
+    assert bag(table.read().collect()) == bag(old)
+    table.replace_fund_months(new)
+    assert bag(HoldingsTable.create_if_absent(spark, f"{scratch}/h").read().collect()) == bag(old[1:] + new.collect())
 
 
 def test_a_month_is_not_written_by_every_task(spark, scratch):

@@ -7,6 +7,7 @@ import pytest
 
 from fundlens.plans import ingest, performance, reconciliation, steps
 from fundlens.schemas import HOLDINGS_SCHEMA
+from fundlens.sources.sinks import HoldingsTable
 from fundlens.sources.tables import TABLE_SCHEMAS
 from tests.helpers import bag
 
@@ -78,8 +79,7 @@ def test_rows_are_appended_per_file(spark, folder, tmp_path):
     for _ in range(2):
         appended = steps.append_holdings(spark, folder, f"{tmp_path}/table")
         assert {r.file_name: r.rows_appended for r in appended.collect()} == {"Ash.31-07-2023.csv": 3, "Birch 2023-08-31.csv": 1}
-    table = spark.read.schema(HOLDINGS_SCHEMA).parquet(f"{tmp_path}/table")
-    assert bag(table.select(HOLDINGS_SCHEMA.names).collect()) == bag([AAA, B1, CASH, B2] * 2)
+    assert bag(HoldingsTable(spark, f"{tmp_path}/table").read().collect()) == bag([AAA, B1, CASH, B2] * 2)
 
 
 def test_identifiers_with_their_keys(spark, folder):
