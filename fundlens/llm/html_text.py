@@ -16,6 +16,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,12 +29,14 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 _LABEL = re.compile(r'\bdata-main="([01])"')
 _WORD = re.compile(r"[a-z]+")
 # Elements without text of their own, elements inside a line, and elements that end one of their own kind.
-_SKIPPED = set("script style noscript template svg iframe title textarea select object canvas math".split())
+_SKIPPED = set("script style noscript template svg iframe title textarea select button object canvas math".split())
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _NESTING = {"template", "svg", "select", "object", "canvas", "math"}  # the other skipped ones end at the first end tag
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SIBLINGS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "p": {"p"}}
-_CLOSED_BY_END = {"p", "li", "td", "th", "tr", "dt", "dd"}
+# Parts around the main text, and what a form holds only if it wraps a whole page.
+_AROUND = {"nav", "header", "footer", "aside", "form"}
+_WHOLE_PAGE = {"article", "main", "h1"}
 
 
 @dataclasses.dataclass
@@ -60,7 +63,7 @@ class Node:
 def _ends(page: str, name: str) -> dict[int, int]:
     """Where skipped elements of a name end, by the end of their start tag; those without an end tag are left out."""
     opened, ends = [], {}
-    for tag in re.finditer(rf"<(/?){name}(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", page, re.I):
+    for tag in re.finditer(rf"<(/?){name}(?=[\s/>])((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)>?", page, re.I):
         if not tag[1]:
             if name in ("svg", "math") and tag[2].endswith("/"):
                 ends[tag.end()] = tag.end()
@@ -79,6 +82,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements in page order, each after its parent, and the lines of text with their nodes."""
     nodes, lines = [Node(-1, "page")], []
     stack, run, links, at = [0], [], 0, 0
+    opened: Counter[str] = Counter()  # block elements on the stack, by tag
     ends: dict[str, dict[int, int]] = {}
 
     def finish_line() -> None:
@@ -121,30 +125,37 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue  # what belongs in a head has no text, and anything else begins the body
         elif tag[1]:
             finish_line()
-            for depth in range(len(stack) - 1, 0, -1):
-                if nodes[stack[depth]].tag == name:
-                    del stack[depth:]
-                    break
-                if nodes[stack[depth]].tag not in _CLOSED_BY_END:
-                    if any(nodes[s].tag == name for s in stack[1:depth]):
-                        continue
-                    break
+            left = opened[name] - 1
+            while left >= 0 and opened[name] > left:
+                opened[nodes[stack.pop()].tag] -= 1
         else:
             finish_line()
             links = 0
             if nodes[stack[-1]].tag == "p" or nodes[stack[-1]].tag in _SIBLINGS.get(name, ()):
                 while len(stack) > 1 and (nodes[stack[-1]].tag == "p" or nodes[stack[-1]].tag in _SIBLINGS.get(name, ())):
-                    stack.pop()
+                    opened[nodes[stack.pop()].tag] -= 1
             if name != "hr":
                 label = _LABEL.search(tag[3])
                 names = " ".join(m[2].lower() for m in _NAMES.finditer(tag[3])) if tag[3] else ""
                 nodes.append(Node(stack[-1], name, names, int(label[1]) if label else nodes[stack[-1]].label))
                 stack.append(len(nodes) - 1)
+                opened[name] += 1
     add_text(page[at:])
     finish_line()
     return nodes, lines
 
 
+def _in_forms(nodes: list[Node]) -> list[bool]:
+    """Whether each node lies in a form; forms around a whole page don't count."""
+    wraps = [node.tag in _WHOLE_PAGE for node in nodes]
+    for i in range(len(nodes) - 1, 0, -1):  # children come after their parents
+        wraps[nodes[i].parent] |= wraps[i]
+    inside = [False]
+    for node, wrap in zip(nodes[1:], wraps[1:]):
+        inside.append(inside[node.parent] or node.tag == "form" and not wrap)
+    return inside
+
+
 def _log_sum(a: float, b: float) -> float:
     return max(a, b) + math.log1p(math.exp(-abs(a - b)))
 
@@ -176,8 +187,20 @@ class TreeModel:
         nodes, lines = parse(page or "")
         if not lines:
             return ""
-        odds = self.marginals(nodes) if len(nodes) > 1 else [1.0]  # plain text has nothing around it
-        return "\n".join([line for node, line in lines if odds[node] > 0])
+        odds, in_form = self.marginals(nodes), _in_forms(nodes)
+        found = [line for node, line in lines if odds[node] > 0 and not in_form[node]]
+        if not found:  # a plain page, whose few elements tell nothing: all but what looks like a part around the text
+            around = self._around(nodes)
+            found = [line for node, line in lines if not around[node] and not in_form[node]]
+        return "\n".join(found)
+
+    def _around(self, nodes: list[Node]) -> list[bool]:
+        """Whether each node lies in an element whose tag or names speak against main text."""
+        around = [False]
+        for node in nodes[1:]:
+            names = sum(self.weights.get(f"name {w}", 0.0) for w in set(_WORD.findall(node.names)))
+            around.append(around[node.parent] or node.tag in _AROUND or names < 0)
+        return around
 
 
 def train(pages: list[str], steps: int = 12, ridge: float = 0.5) -> TreeModel:

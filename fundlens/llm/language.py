@@ -14,18 +14,18 @@ sparse matrix product.
 from __future__ import annotations
 
 import dataclasses
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LONGEST = 4
 _BUCKETS = 1 << 16
 _FACTOR = np.uint32(0x9E3779B1)
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 UNDETERMINED = "und"
 
 

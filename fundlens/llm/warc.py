@@ -23,6 +23,8 @@ from fundlens.llm.blocks import sized_for_join
 from fundlens.session import fresh_dir, written
 
 _VERSION = re.compile(rb"WARC/\d\.\d\r\n")
+_FOLD = re.compile(rb"\r\n[ \t]+")  # a header line goes on where the next one is indented
+_START = re.compile(rb"WARC/\d\.\d\r\n|\x1f\x8b\x08")
 _GZIP = b"\x1f\x8b\x08"
 _PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _EPOCH = "1970-01-01T00:00:00Z"
@@ -39,6 +41,12 @@ class Record:
     error: str | None = None
 
 
+def _sha1_texts(payload: bytes) -> tuple[str, str]:
+    """The SHA-1 of a payload in both usual spellings, lower-cased."""
+    sha1 = hashlib.sha1(payload)
+    return sha1.hexdigest(), base64.b32encode(sha1.digest()).decode().lower()
+
+
 def _parse(data: bytes, start: int) -> tuple[Record, int]:
     """The record at `start` and where it ends; ValueError if there is none that holds."""
     version = _VERSION.match(data, start)
@@ -48,7 +56,8 @@ def _parse(data: bytes, start: int) -> tuple[Record, int]:
     if head_end < 0:
         raise ValueError("unfinished header")
     fields = {}
-    for line in data[version.end() : head_end].decode("utf-8", "replace").split("\r\n"):
+    head = _FOLD.sub(b" ", data[version.end() : head_end])
+    for line in head.decode("utf-8", "replace").split("\r\n"):
         name, colon, value = line.partition(":")
         if not colon:
             raise ValueError("malformed header line")
@@ -62,25 +71,14 @@ def _parse(data: bytes, start: int) -> tuple[Record, int]:
     payload = data[begin:end]
     digest = fields.get("warc-payload-digest", "")
     if fields.get("warc-type") != "revisit" and digest.startswith("sha1:"):
-        sha1 = hashlib.sha1(payload)
-        if digest[5:].lower() not in (sha1.hexdigest(), base64.b32encode(sha1.digest()).decode().lower()):
+        covered = [payload]
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            covered.append(payload.partition(b"\r\n\r\n")[2])  # crawlers leave the HTTP header out
+        if not any(digest[5:].lower() in _sha1_texts(part) for part in covered):
             raise ValueError("payload digest differs")
     return Record(start, end + 4 - start, fields, payload), end + 4
 
 
-def _plain_records(data: bytes) -> Iterator[Record]:
-    at = 0
-    while at < len(data):
-        try:
-            record, end = _parse(data, at)
-        except ValueError as error:
-            found = _VERSION.search(data, at + 1)
-            end = found.start() if found else len(data)
-            record = Record(at, end - at, None, error=str(error))
-        yield record
-        at = end
-
-
 def _unpack(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int]:
     """Content of the gzip member at `at`, and where it ends."""
     unpacker, content = zlib.decompressobj(31), []
@@ -92,32 +90,26 @@ def _unpack(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int]:
     return b"".join(content), min(at, len(data)) - len(unpacker.unused_data)
 
 
-def read_records(data: bytes) -> Iterator[Record]:
-    """All records and quarantined gaps of one archive, plain or with one gzip member per record.
+def read_records(data: bytes, members: bool = True) -> Iterator[Record]:
+    """All records and quarantined gaps of one archive, plain, with gzip members, or mixed.
 
-    Offsets count bytes of the archive as stored.
+    Offsets count bytes of the archive as stored; all records of a gzip member
+    have the member's.  `members` says whether gzip members are looked for.
     """
     at = 0
     while at < len(data):
-        if not data.startswith(_GZIP, at):
-            member = data.find(_GZIP, at)
-            end = member if member >= 0 and not _VERSION.match(data, at) else len(data)
-            for record in _plain_records(data[at:end]):
-                record.offset += at
-                yield record
-            at = end
-            continue
         try:
-            content, end = _unpack(data, at)
+            if members and data.startswith(_GZIP, at):
+                content, end = _unpack(data, at)
+                records = [dataclasses.replace(r, offset=at, length=end - at) for r in read_records(content, members=False)]
+            else:
+                record, end = _parse(data, at)
+                records = [record]
         except (zlib.error, ValueError) as error:
-            version = _VERSION.search(data, at + 1)
-            found = [p for p in (data.find(_GZIP, at + 1), version.start() if version else -1) if p > 0]
-            end = min(found, default=len(data))
-            yield Record(at, end - at, None, error=str(error))
-        else:
-            for record in _plain_records(content):
-                record.offset, record.length = at, end - at
-                yield record
+            following = (_START if members else _VERSION).search(data, at + 1)
+            end = following.start() if following else len(data)
+            records = [Record(at, end - at, None, error=str(error))]
+        yield from records
         at = end
 
 
