@@ -83,71 +83,92 @@ class ToxicityModel:
         return np.where(lengths > 0, 1 / (1 + np.exp(-np.clip(logits, -60, 60))), 0.0)
 
 
-def _telling_grams(texts: list[str], target: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `most` n-gram buckets whose presence differs most between the classes, and each text's shares of them.
+class _GramTable:
+    """Each text's shares of all its n-grams, in columns scaled so that telling n-grams learn faster.
 
     A share is an n-gram's weight in the text's average: over words, and
-    within a word over its n-grams.
+    within a word over its n-grams.  The more an n-gram's presence differs
+    between the classes, the larger its column.
     """
-    columns, shares = [], []
-    present = np.zeros((2, _BUCKETS))
-    for text, y in zip(texts, target):
-        words, times = np.unique(text.lower().split(), return_counts=True)
-        buckets, counts = subwords(words.tolist())
-        found = np.bincount(buckets, np.repeat(times / times.sum() / counts, counts), _BUCKETS)
-        columns.append(np.flatnonzero(found).astype(np.int32))
-        shares.append(found[columns[-1]].astype(np.float32))
-        present[int(y), columns[-1]] += 1
-    sizes = np.array([[len(target) - target.sum()], [target.sum()]])
-    rate = (present.sum(0) + 1) / (len(target) + 2)
-    gap = np.abs(np.subtract(*(present / sizes))) / np.sqrt(rate * (1 - rate))
-    chosen = np.sort(np.argsort(-gap, kind="stable")[:most])
-    place = np.full(_BUCKETS, -1)
-    place[chosen] = np.arange(len(chosen))
-    table = np.zeros((len(texts), len(chosen)), np.float32)
-    for row, column, share in zip(table, columns, shares):
-        inside = place[column] >= 0
-        row[place[column[inside]]] = share[inside]
-    return chosen, table
-
-
-def train(texts: list[str | None], toxic: list[int], dimensions: int = 8, epochs: int = 150, rate: float = 0.02,
-          decay: float = 1e-2, grams: int = 400, seed: int = 7) -> ToxicityModel:
-    """Fit n-gram vectors and softmax weights together by Adam on the whole sample.
-
-    Only the `grams` most telling n-grams get a vector; the others stay at
-    zero.  Without both classes among the texts the model gives every text the
-    share of toxic ones, and without any texts a low score.
+
+    def __init__(self, texts: list[str], target: np.ndarray):
+        self.columns, self.shares = [], []
+        present, sums, squares = np.zeros((2, _BUCKETS)), np.zeros(_BUCKETS), np.zeros(_BUCKETS)
+        for text, y in zip(texts, target):
+            words, times = np.unique(text.lower().split(), return_counts=True)
+            buckets, counts = subwords(words.tolist())
+            found = np.bincount(buckets, np.repeat(times / times.sum() / counts, counts), _BUCKETS)
+            columns = np.flatnonzero(found)
+            self.columns.append(columns.astype(np.int32))
+            self.shares.append(found[columns].astype(np.float32))
+            present[int(y), columns] += 1
+            sums[columns] += found[columns]
+            squares[columns] += found[columns] ** 2
+        n = len(target)
+        rate = (present.sum(0) + 1) / (n + 2)
+        gap = np.abs(present[0] / (n - target.sum()) - present[1] / target.sum()) / np.sqrt(rate * (1 - rate))
+        spread = np.sqrt(np.maximum(squares / n - (sums / n) ** 2, 0))
+        self.used = np.flatnonzero(present.any(0))
+        self.scale = np.where(present.any(0), (gap + 0.01) ** 2 / (spread + 1e-6), 0).astype(np.float32)
+
+    def products(self, at_once: int = 8192) -> np.ndarray:
+        """Inner products of all pairs of texts, summed up over blocks of columns."""
+        total = np.zeros((len(self.columns), len(self.columns)), np.float32)
+        place = np.full(_BUCKETS, -1)
+        for first in range(0, len(self.used), at_once):
+            block = self.used[first : first + at_once]
+            place[:] = -1
+            place[block] = np.arange(len(block))
+            table = np.zeros((len(self.columns), len(block)), np.float32)
+            for row, columns, shares in zip(table, self.columns, self.shares):
+                inside = place[columns] >= 0
+                row[place[columns[inside]]] = (shares * self.scale[columns])[inside]
+            total += table @ table.T
+        return total
+
+    def weights(self, by_text: np.ndarray) -> np.ndarray:
+        """Sums of the texts' columns, each text with its own factor, as one number per bucket."""
+        total = np.zeros(_BUCKETS)
+        for columns, shares, factor in zip(self.columns, self.shares, by_text):
+            total[columns] += factor * shares
+        return (total * self.scale**2).astype(np.float32)
+
+
+def train(texts: list[str | None], toxic: list[int], dimensions: int = 8, epochs: int = 300, rate: float = 0.5,
+          decay: float = 1e-3, seed: int = 7) -> ToxicityModel:
+    """Fit the vectors of all n-grams of the sample and the softmax weights together, by gradient descent with momentum.
+
+    All vectors start at zero, so they stay sums of the texts' n-gram shares,
+    and it is enough to keep one factor per text and dimension.  Without both
+    classes among the texts the model gives every text the share of toxic
+    ones, and without any texts a low score.
     """
     used = [(t, y) for t, y in zip(texts, toxic) if t and t.strip()]
     target = np.array([y for _, y in used], np.float32)
     if not len(used) or target.min() == target.max():
         share = (sum(toxic) + 0.1) / (len(toxic) + 1)
         return ToxicityModel(np.zeros(_BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    chosen, table = _telling_grams([t for t, _ in used], target, grams)
-    scale = 1 / (table.std(0) + 1e-6)
-    table *= scale
-    rng = np.random.default_rng(seed)
-    parameters = [
-        rng.normal(0, 0.01, (len(chosen), dimensions)).astype(np.float32),
-        rng.normal(0, 0.3, (dimensions, 2)).astype(np.float32),
-        np.zeros(2, np.float32),
-    ]
-    vectors, softmax, bias = parameters
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
-    for step in range(1, epochs + 1):
-        means = table @ vectors
+    table = _GramTable([t for t, _ in used], target)
+    products = table.products()
+    size = np.trace(products) / len(used)
+    products /= size  # texts of length one on average
+    wanted = np.stack([1 - target, target], axis=1)
+    factors = np.zeros((len(used), dimensions), np.float32)
+    softmax = np.random.default_rng(seed).normal(0, 1, (dimensions, 2)).astype(np.float32)
+    bias = np.zeros(2, np.float32)
+    parameters = [factors, softmax, bias]
+    speeds = [np.zeros_like(p) for p in parameters]
+    for _ in range(epochs):
+        means = products @ factors
         logits = means @ softmax + bias
         odds = np.exp(logits - logits.max(1, keepdims=True))
-        error = (odds / odds.sum(1, keepdims=True) - np.stack([1 - target, target], axis=1)) / len(used)
-        gradients = [table.T @ (error @ softmax.T) + decay * vectors, means.T @ error + decay * softmax, error.sum(0)]
-        for p, g, (m, v) in zip(parameters, gradients, moments):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-3)
-    weights = np.zeros(_BUCKETS, np.float32)
-    weights[chosen] = scale * (vectors @ (softmax[:, 1] - softmax[:, 0]))
-    return ToxicityModel(weights, float(bias[1] - bias[0]))
+        error = (odds / odds.sum(1, keepdims=True) - wanted) / len(used)
+        gradients = [error @ softmax.T + decay * factors, means.T @ error + decay * softmax, error.sum(0)]
+        for p, g, v in zip(parameters, gradients, speeds):
+            v *= 0.9
+            v -= rate * g
+            p += v
+    return ToxicityModel(table.weights(factors @ (softmax[:, 1] - softmax[:, 0]) / size), float(bias[1] - bias[0]))
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
