@@ -22,15 +22,27 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.shingles import mix, substring_hashes
 
+_FEWEST_WORDS = 5  # shorter items are looked for word for word
 _WORD_BYTE = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of a text's words: runs of letters and digits, with A-Z lower-cased."""
+    """Hashes of a text's words: runs of letters and digits, with A-Z lower-cased.
+
+    In scripts written without spaces (Chinese, Japanese, Thai, Lao) every character is a word.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
     inside = np.concatenate(([False], _WORD_BYTE[data], [False]))
-    borders = np.flatnonzero(inside[1:] != inside[:-1])
-    return substring_hashes(data, borders[::2], borders[1::2]) if len(borders) else np.empty(0, np.uint64)
+    begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+    # First bytes of the three that encode such a character.
+    alone = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    south = np.flatnonzero(data[:-1] == 0xE0)
+    alone = np.concatenate((alone, south[(data[south + 1] >= 0xB8) & (data[south + 1] <= 0xBB)]))
+    if len(alone):
+        begins[alone] = True
+        begins[alone + 3] = inside[alone + 4]
+        ends |= begins & inside[:-1]
+    return substring_hashes(data, np.flatnonzero(begins), np.flatnonzero(ends)) if begins.any() else np.empty(0, np.uint64)
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
@@ -44,8 +56,10 @@ def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _window_size(words: int) -> int:
-    """Windows come in a few sizes, each half as long again: the largest that the item fills."""
-    size = 5
+    """Windows come in a few sizes, each half as long again: the largest that the item fills, or a short item itself."""
+    if words < _FEWEST_WORDS:
+        return words
+    size = _FEWEST_WORDS
     while size * 3 // 2 <= words:
         size = size * 3 // 2
     return size
@@ -57,23 +71,30 @@ class BenchmarkIndex:
 
     An item is keyed by a window at its beginning.  A key holds `sampled`
     places of a walk; with a share p of places left alone by the edits, one of
-    `repetitions` keys agrees with probability 1 - (1 - p**sampled)**repetitions,
-    which is 0.99 for p = 0.75.
+    `repetitions` keys agrees with probability 1 - (1 - p**sampled)**repetitions.
+    Edits in a fifth of the words leave about half of the places alone, which
+    gives 0.98.
     """
 
     item_ids: list[int]
     items: list[np.ndarray]
     tolerance: float = 0.2
-    repetitions: int = 12
-    sampled: int = 4
+    repetitions: int = 32
+    sampled: int = 3
     seed: int = 11
 
     def __post_init__(self):
         rng = np.random.default_rng(self.seed)
         self.pairs = np.unique(np.concatenate([np.empty(0, np.uint64), *(_pairs(i) for i in self.items)]))
         sizes = np.array([_window_size(len(i)) for i in self.items], int)
-        self.windows = {}
+        self.windows, self.short = {}, {}
         for n in np.unique(sizes).tolist():
+            if n < _FEWEST_WORDS:
+                numbers = np.flatnonzero(sizes == n)
+                keys = np.stack([self.items[i] for i in numbers]) @ _odd_numbers(n)
+                order = np.argsort(keys)
+                self.short[n] = keys[order], numbers[order]
+                continue
             walk = 3 * n // 2
             places = np.sort([rng.choice(walk, self.sampled, replace=False) for _ in range(self.repetitions)], axis=1)
             coins = rng.integers(1, 1 << 63, (self.repetitions, walk), dtype=np.uint64) | np.uint64(1)
@@ -98,6 +119,18 @@ class BenchmarkIndex:
                 at = np.minimum(at + ((word * coin[step]) >> np.uint64(63)).astype(np.int64), n)
         return keys
 
+    def _short_items(self, words: np.ndarray, begins: np.ndarray) -> set[tuple[int, int]]:
+        """First place of each short item in each text: (word, item number)."""
+        places = set()
+        for n, (keys, numbers) in self.short.items():
+            windows = sum(words[k : len(words) - n + 1 + k] * odd for k, odd in enumerate(_odd_numbers(n)))
+            at = np.flatnonzero(_among(windows, keys))
+            _, first = np.unique(np.stack([np.searchsorted(begins, at, "right").astype(np.uint64), windows[at]]), axis=1, return_index=True)
+            for start in at[first].tolist():
+                same = slice(np.searchsorted(keys, windows[start], "left"), np.searchsorted(keys, windows[start], "right"))
+                places.update((start, int(i)) for i in numbers[same])
+        return places
+
     def find(self, texts: list[np.ndarray]) -> dict[tuple[int, int], tuple[int, int]]:
         """Items within the tolerance in texts given as word hashes: (text, item number) -> (distance, first word).
 
@@ -106,15 +139,13 @@ class BenchmarkIndex:
         from the benchmark are passed over, and equal windows are looked up once.
         """
         found: dict[tuple[int, int], tuple[int, int]] = {}
-        if not len(self.pairs) or not sum(map(len, texts)):
+        if not self.items or not sum(map(len, texts)):
             return found
-        gap = np.zeros(max(map(len, self.items)), np.uint64)
+        gap = np.zeros(max([*self.windows, *self.short]), np.uint64)
         words = np.concatenate([part for text in texts for part in (text, gap)])
         begins = np.cumsum([0] + [len(t) + len(gap) for t in texts])
-        pairs = _pairs(words)
-        place = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        known = np.concatenate(([0], np.cumsum(self.pairs[place] == pairs)))
-        candidates = set()
+        candidates = self._short_items(words, begins)
+        known = np.concatenate(([0], np.cumsum(_among(_pairs(words), self.pairs))))
         for n, (places, coins, keys, numbers, edits) in self.windows.items():
             starts = np.flatnonzero(known[n - 1 :] - known[: len(known) - n + 1] >= max(n - 1 - 2 * edits, 1))
             if not len(starts):
@@ -141,6 +172,13 @@ class BenchmarkIndex:
         return found
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted array."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _pairs(words: np.ndarray) -> np.ndarray:
     """Hashes of neighbouring words."""
     return words[:-1] * np.uint64(3) + words[1:] * np.uint64(5)
@@ -150,8 +188,8 @@ def _odd_numbers(n: int) -> np.ndarray:
     return np.random.default_rng(n).integers(0, 1 << 63, n, dtype=np.uint64) | np.uint64(1)
 
 
-def build_index(benchmark: DataFrame, min_words: int = 5, max_bytes: int = 16_000_000, **options) -> list[Broadcast]:
-    """Index the items of a benchmark; items of fewer than `min_words` words are too common to look for.
+def build_index(benchmark: DataFrame, max_bytes: int = 16_000_000, **options) -> list[Broadcast]:
+    """Index the items of a benchmark; items without an id or words are left out.
 
     An index goes to every task that uses it, so a large benchmark is indexed
     in parts of at most `max_bytes` of text, or one item.  Only one part at a
@@ -162,7 +200,7 @@ def build_index(benchmark: DataFrame, min_words: int = 5, max_bytes: int = 16_00
     parts, ids, items, size = [], [], [], 0
     for row in rows.toLocalIterator():
         words, length = word_hashes(row["text"]), len(row["text"].encode("utf-8", "surrogatepass"))
-        if len(words) < min_words:
+        if not len(words):
             continue
         if items and size + length > max_bytes:
             parts.append(share(BenchmarkIndex(ids, items, **options)))
@@ -178,9 +216,11 @@ def build_index(benchmark: DataFrame, min_words: int = 5, max_bytes: int = 16_00
 def find_items(docs: DataFrame, index: list[Broadcast]) -> DataFrame:
     """Benchmark items in documents: doc_id, item_id, distance in words, first word, item_words.
 
-    One row per document and item, at its closest place.  Documents without
-    text or without an item have no rows; other columns are ignored.  All
-    documents are searched for each part of the index.
+    One row per document and item, at its closest place.  Items of fewer than
+    five words must occur word for word; longer ones may have edits.
+    Documents without an id, text or item have no rows, rows with the same
+    id are searched one by one, and other columns are ignored.  All documents
+    are searched for each part of the index.
     """
     usable = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return functools.reduce(DataFrame.union, [_find_part(usable, part) for part in index])
