@@ -34,10 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
+    """Keep the documents that hold no benchmark item; items of fewer than five words also occur by chance and don't count."""
     send_small_batches(spark)
     index = contamination.build_index(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    holders = contamination.find_items(docs, index).select("doc_id").distinct()
+    holders = contamination.find_items(docs, index).where("item_words >= 5").select("doc_id").distinct()
     return docs.join(sized_for_join(written(holders, "contaminated")), "doc_id", "left_anti").select(docs.columns)
 
 
