@@ -29,19 +29,26 @@ DICTIONARY = "example|index|page|file|data|image|user|test|http|www|com|org|html
 KNOWN_KEYS = (
     r"(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)|gh[pousr]_\w{20,}|github_pat_\w{20,}|glpat-[\w-]{16,}|xox[abprs]-[\w-]{10,}"
     r"|[rs]k_(?:live|test)_\w{16,}|sk-[\w-]{20,}|AIza[\w-]{35}|npm_\w{30,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]+"
+    r"|https://hooks\.[\w.]{1,40}/(?:services|workflows)/[\w/-]{20,}"
+    r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-[^-]++){0,8}+-----END [A-Z ]{0,20}PRIVATE KEY-----"
 )
 # Values that stand where a secret would: types, placeholders, and expressions that fetch it.
 PLACEHOLDERS = (
     r"(?i)^(true|false|yes|no|null|none|nil|undefined|required|optional|string|str|int|integer|bool|boolean|text|hidden|empty|invalid"
-    r"|the|a|an|is|not|your.*|my.*|enter.*|forgot.*|change.?me|example.*|password|passwd|secret|token|[x*.#_-]+)$"
+    r"|the|a|an|is|not|basic|bearer|digest|your.*|my.*|enter.*|forgot.*|change.?me|example.*|password|passwd|secret|token|[x*.#_-]+)$"
     r"|^[$%{\[(]|^[a-z_]\w*(\.[a-z_]+)*[(\[]|^[a-z_]+(\.[a-z_]+)+$"
 )
 _NAME = rf"(?i:{SECRET_WORDS})(?:[_-]\w{{1,20}}|s|\d)?"
 _ASSIGNED = r"""["'`]?[ \t]{0,2}(?:=>|:=|[:=])[ \t]{0,2}"""
-_END = r"""(?=[\s"'`<>&,;.)]|$)"""
+_END = r"""(?=[\s"'`<>&,;.)@]|$)"""
 # The short look back comes first, as it rules out most places.
 _ANNOUNCED = rf"""(?<=[:=>][ \t]{{0,2}}["'`]?)(?<={_NAME}{_ASSIGNED}["'`]?)"""
+# Passwords in addresses (user:password@host) and in headers.
+_IN_ADDRESS = r"(?<=:)(?<=://[\w.+%-]{0,40}:)"
+_IN_HEADER = r"(?<=[cCrR] )(?<=(?i:authorization)[\"']?[ \t]{0,2}[:=][ \t]{0,2}[\"']?(?i:basic|bearer) )"
 CANDIDATE = "|".join([
+    rf"""{_IN_ADDRESS}[^\s"'`<>@/]+(?=@)""",
+    rf"{_IN_HEADER}[\w+/.=~-]+",
     rf"""{_ANNOUNCED}(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)|(?<!["'`])[^\s"'`<>&=:][^\s"'`<>&]*(?<![,;.)]))""",
     rf"(?<![A-Za-z0-9_-])(?:{KNOWN_KEYS})",
     rf"(?<![\w+/.@-])(?=[\w+/.@-]{{0,200}}?\d)(?=[\w+/.@-]{{16}})(?![\w.-]{{0,60}}?{_NAME}{_ASSIGNED})[\w+/.@-]{{16,}}={{0,2}}",
@@ -74,6 +81,9 @@ def features(found: DataFrame) -> DataFrame:
     """The measures the forest decides by."""
     value, before = F.col("value"), F.lower("before")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[A-Z]+", "A"), "[a-z]+", "a"), "[0-9]+", "0")
+    in_place = before.rlike(r"://[^\s/@:]{0,40}:$") & F.col("after").startswith("@") | before.rlike("authorization.{1,8}(basic|bearer) $")
+    # A single word or a number is a password at most, not a key: `max_tokens: 2048`.
+    plain = value.rlike("^([a-z]+|[0-9.,]+)$") & ~before.rlike("pass|pwd")
     return found.withColumns({
         "f_length": F.least(F.length(value), F.lit(200)).cast("double"),
         "f_changes": F.length(kinds) / F.length(value),
@@ -87,14 +97,15 @@ def features(found: DataFrame) -> DataFrame:
         "f_secret_word": before.rlike(rf"{_NAME}\W*(is|=|:)?\W*$").cast("double"),
         "f_harmless_word": before.rlike(rf"\b({HARMLESS_WORDS})\W*$").cast("double"),
         "f_known_key": value.rlike(f"^(?:{KNOWN_KEYS})").cast("double"),
-        "f_placeholder": value.rlike(PLACEHOLDERS).cast("double"),
+        "f_in_place": in_place.cast("double"),
+        "f_placeholder": (~in_place & (plain | value.rlike(PLACEHOLDERS))).cast("double"),
         "f_quoted": F.col("after").rlike("^[\"'`]").cast("double"),
     })
 
 
 FEATURES = [
     "f_length", "f_changes", "f_digits", "f_hex", "f_words", "f_slashes", "f_dots", "f_dashes", "f_assigned",
-    "f_secret_word", "f_harmless_word", "f_known_key", "f_placeholder", "f_quoted",
+    "f_secret_word", "f_harmless_word", "f_known_key", "f_in_place", "f_placeholder", "f_quoted",
 ]
 
 
@@ -112,7 +123,9 @@ def labelled_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     letters = F.translate(mixed, "+/", "xy")
     key_shapes = [F.left(digest("a"), F.lit(40)), F.left(digest("b"), F.lit(32)), digest("c"), F.left(mixed, F.lit(40)), F.upper(F.left(digest("d"), F.lit(40)))]
     known_keys = [F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16)))), F.concat(F.lit("sk_live_"), F.left(letters, F.lit(24))),
-                  F.concat(F.lit("ghp_"), F.left(letters, F.lit(36))), F.concat(F.lit("glpat-"), F.left(letters, F.lit(20)))]
+                  F.concat(F.lit("ghp_"), F.left(letters, F.lit(36))), F.concat(F.lit("glpat-"), F.left(letters, F.lit(20))),
+                  F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.repeat(mixed, 4), F.lit("\n-----END PRIVATE KEY-----")),
+                  F.concat(F.lit("https://hooks.example.com/services/"), F.left(letters, F.lit(9)), F.lit("/"), F.left(mixed, F.lit(24)))]
     only_letters = F.lower(F.regexp_replace(letters, "[0-9]", ""))
     passwords = [F.left(only_letters, F.lit(7)), F.left(only_letters, F.lit(12)), F.left(letters, F.lit(9)), F.concat(F.left(only_letters, F.lit(6)), F.pmod("id", F.lit(97)).cast("string")),
                  F.concat(F.left(letters, F.lit(6)), F.lit("!"), F.substring(letters, 8, 4)), F.concat_ws("-", F.left(only_letters, F.lit(5)), F.substring(only_letters, 8, 6)), F.pmod(F.xxhash64("id"), F.lit(999999)).cast("string")]
@@ -125,19 +138,20 @@ def labelled_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         F.concat(F.lit("2024-01-02T10:"), number, F.lit("-00.000")), F.repeat(number, 5),
     ]
     secret = F.concat(pick("p", "the ", "set ", "\n", "and "), pick("k", "token", "secret", "password", "api_key", "ACCESS_KEY", "auth", "Bearer", "TOKEN"), pick("s", " = \"", "=", ": ", ": '", " "))
+    in_place = pick("i", "postgres://admin:", "see https://user:", "Authorization: Basic ", "'authorization': 'Bearer ")
     plain = F.concat(pick("p", "the ", "see ", "\n", "and "), pick("h", "commit", "sha256", "checksum", "uuid", "file", "build", "digest", "of", "in"), pick("s", " ", ": ", "=", " \""))
-    assigned = F.concat(pick("p", "the ", "DB_", "\n", "my_"), pick("k", "password", "passwd", "pwd", "secret", "PASSWORD", "api_key", "token"), pick("s", " = \"", "=", ": ", ": '", "_PROD="))
+    assigned = F.concat(pick("p", "the ", "DB_", "\n", "my_"), pick("k", "password", "passwd", "pwd", "PASSWORD", "db_password", "user_pass"), pick("s", " = \"", "=", ": ", ": '", "_PROD="))
     anywhere = pick("b", plain, secret, F.lit("\n"), F.lit("we use "), F.lit("("), F.lit("key_id="))
-    placeholders = ["string", "required", "None", "your-password", "os.environ[", "config.auth.value", "get_secret()", "${SECRET}", "********", "changeme"]
+    placeholders = ["string", "required", "None", "your-password", "os.environ[", "config.auth.value", "get_secret()", "${SECRET}", "********", "changeme", "basic", "ingredient", "santa", "2048", "100000"]
     kinds = [  # what stands before, the value, and whether it is a secret
-        (secret, pick("v", *key_shapes, *known_keys), 1), (assigned, pick("v", *passwords), 1), (anywhere, pick("v", *known_keys), 1),
+        (secret, pick("v", *key_shapes, *known_keys), 1), (assigned, pick("v", *passwords), 1), (anywhere, pick("v", *known_keys), 1), (in_place, pick("v", *passwords), 1),
         (plain, pick("v", *key_shapes), 0), (plain, pick("v", *harmless), 0), (secret, pick("v", *harmless[:4], *placeholders), 0),
     ]
     kind = (F.pmod("id", F.lit(len(kinds))) + 1).cast("int")
     return spark.range(rows).select(
         F.element_at(F.array(*[k[0] for k in kinds]), kind).alias("before"),
         F.element_at(F.array(*[k[1] for k in kinds]), kind).alias("value"),
-        pick("e", "\" and", " the", "\n", "' ", ", so").alias("after"),
+        F.when(F.element_at(F.array(*[k[0] for k in kinds]), kind).contains("://"), "@db.example.com").otherwise(pick("e", "\" and", " the", "\n", "' ", ", so")).alias("after"),
         F.element_at(F.array(*[F.lit(float(k[2])) for k in kinds]), kind).alias("label"),
     )
 
@@ -172,7 +186,7 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame, key: str = "doc_id") -> Da
     joined = docs.join(by_doc, docs[key] == F.col("_secret_doc"), "left")
 
     def mask(text: Column, value: Column) -> Column:
-        announced = F.concat(F.lit(_ANNOUNCED), F.regexp_replace(value, r"([^\w\s])", r"\\$1"), F.lit(_END))
+        announced = F.concat(F.lit(f"(?:{_ANNOUNCED}|{_IN_ADDRESS}|{_IN_HEADER})"), F.regexp_replace(value, r"([^\w\s])", r"\\$1"), F.lit(_END))
         return F.when(F.length(value) < 16, F.regexp_replace(text, announced, F.lit(MASK))).otherwise(F.replace(text, value, F.lit(MASK)))
 
     masked = F.aggregate("_secret_values", F.col("text"), mask)
